@@ -19,6 +19,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def local_session(cores: int = 8, app_name: str = "riskloom") -> SparkSession:
     """A local session tuned for small inputs: few shuffle partitions, AQE on, UTC, no UI."""
+    # One BLAS thread per Python worker: tasks already use every core.
+    os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
@@ -32,6 +34,7 @@ def local_session(cores: int = 8, app_name: str = "riskloom") -> SparkSession:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -39,10 +42,11 @@ def local_session(cores: int = 8, app_name: str = "riskloom") -> SparkSession:
 
 
 def configure(spark: SparkSession) -> None:
-    """Session settings every job relies on: UTC dates and adaptive execution."""
+    """Session settings every job relies on: UTC dates, adaptive execution, importable package."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    ship_package(spark)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -69,3 +73,34 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else os.path.abspath(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable by Python workers before a pandas UDF runs.
+
+    On a local master the package is zipped below the checkpoint folder and added with
+    ``addPyFile``; on a cluster it is expected to be installed on the executors (as a wheel
+    or through ``spark.submit.pyFiles``).
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
+        return
+    root = local_path(checkpoint_root(spark))
+    if root is None:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    os.makedirs(root, exist_ok=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="pkg-", dir=root), "riskloom.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
