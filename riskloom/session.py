@@ -17,11 +17,11 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def local_session(cores: int = 8, app_name: str = "riskloom") -> SparkSession:
+def local_session(cores: int = 8, app_name: str = "riskloom", checkpoint_dir: str | None = None) -> SparkSession:
     """A local session tuned for small inputs: few shuffle partitions, AQE on, UTC, no UI."""
     # One BLAS thread per Python worker: tasks already use every core.
     os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")
-    spark = (
+    builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(cores))
@@ -35,8 +35,10 @@ def local_session(cores: int = 8, app_name: str = "riskloom") -> SparkSession:
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
-        .getOrCreate()
     )
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
+    spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
@@ -51,13 +53,10 @@ def configure(spark: SparkSession) -> None:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set to a fresh local folder only when unset."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-ckpt-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = tempfile.mkdtemp(prefix="riskloom-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import decimal_price, file_stem, finite_double, iso_date, truncated_long
-from riskloom.sources.tables import BAR_FILES
+from riskloom.sources.tables import BAR_FILES, spread
 
 HEADER_TEXTS = ("Ticker", "Date")
 MAX_SYMBOL_LENGTH = 10
@@ -48,7 +48,7 @@ def read_raw_bars(bar_files: DataFrame, on_bad_date: str = "fail") -> DataFrame:
     Prices are doubles (empty, NaN and other non-finite text give null) and volume is the
     number truncated toward zero. The ``ticker`` tag column is ignored.
     """
-    lines = bar_files.where(is_data_line(F.col("price")))
+    lines = spread(bar_files).where(is_data_line(F.col("price")))
     out = lines.select(
         "path",
         "line_no",
@@ -66,7 +66,7 @@ def read_raw_bars(bar_files: DataFrame, on_bad_date: str = "fail") -> DataFrame:
 
 def clean_bars(bar_files: DataFrame, on_bad_date: str = "fail") -> DataFrame:
     """Table-ready bars: prices rounded half away from zero from the decimal text to decimal(12,4)."""
-    lines = bar_files.where(is_data_line(F.col("price")))
+    lines = spread(bar_files).where(is_data_line(F.col("price")))
     out = lines.select(
         "path",
         "line_no",
