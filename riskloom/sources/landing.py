@@ -141,8 +141,8 @@ def landing_file_report(bar_files: DataFrame, tickers: DataFrame) -> DataFrame:
 def read_bar_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read landed CSV files (``<folder>/**/<SYMBOL>.csv``) into the landing-table layout.
 
-    The declared schema holds the seven text columns; ``path`` comes from the file
-    metadata and ``line_no`` counts lines after the column header, starting at 2. Files
+    The declared schema holds the seven text columns; ``path`` is the file's URI from the
+    file metadata, percent-decoded so the file name is the symbol as written, and ``line_no`` counts lines after the column header, starting at 2. Files
     are small (one symbol's history), so each file is numbered inside one task.
     """
     from pyspark.sql import Window
@@ -156,7 +156,7 @@ def read_bar_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
         .option("pathGlobFilter", "*.csv")
         .schema(schema)
         .csv(folder)
-        .select(*text_cols, F.col("_metadata.file_path").alias("path"),
+        .select(*text_cols, F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")).alias("path"),
                 F.col("_metadata.file_modification_time").alias("landed_at"),
                 F.monotonically_increasing_id().alias("_pos"))
     )
