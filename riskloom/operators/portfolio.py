@@ -80,8 +80,12 @@ def portfolio_returns(holdings: DataFrame, tickers: DataFrame, daily_prices: Dat
     """(portfolio_id, price_date, portfolio_return) on each portfolio's complete dates."""
     held = valid_holdings(holdings, tickers, daily_prices)
     universe = held.groupBy("portfolio_id").agg(F.count("*").alias("n_symbols"))
-    r = own_lag_returns(priced_bars(daily_prices, tickers)).select(
-        "ticker_id", "price_date", "prev_date", "log_return"
+    # Returns leave the per-symbol window clustered by ticker; spreading them by date first
+    # keeps a ticker held by very many portfolios (the benchmark) from expanding in one task.
+    r = (
+        own_lag_returns(priced_bars(daily_prices, tickers))
+        .select("ticker_id", "price_date", "prev_date", "log_return")
+        .repartition("price_date")
     )
     joined = r.join(held.select("portfolio_id", "ticker_id", "weight"), "ticker_id")
     stats = complete_date_stats(joined, ["portfolio_id"]).join(universe, "portfolio_id")
@@ -156,19 +160,28 @@ def risk_summary_all_symbols(
     dup = h.groupBy("portfolio_id", "ticker_id").count().where(F.col("count") > 1).select("portfolio_id")
     portfolios = h.select("portfolio_id").distinct().join(dup.distinct(), "portfolio_id", "left_anti")
     held = valid_holdings(h, tickers, daily_prices).select("portfolio_id", "ticker_id", "weight")
-    on_complete = r.join(F.broadcast(complete), "price_date", "left_semi")
+    on_complete = r.join(F.broadcast(complete), "price_date", "left_semi").repartition("price_date")
     contrib = (
         on_complete.join(held, "ticker_id")
         .groupBy("portfolio_id", "price_date")
-        .agg(F.sum(F.col("weight") * F.col("log_return")).alias("c"))
+        .agg(F.sum(F.col("weight") * F.col("log_return")).alias("portfolio_return"))
     )
-    # Every portfolio has a return on every complete date: zero when it holds nothing priced.
-    grid = portfolios.crossJoin(F.broadcast(complete))
-    p = grid.join(contrib, ["portfolio_id", "price_date"], "left").select(
-        "portfolio_id", "price_date", F.coalesce("c", F.lit(0.0)).alias("portfolio_return")
+    # A portfolio holding a priced symbol has a contribution on every complete date (all
+    # priced symbols have returns there); one holding none has a zero return on each of them.
+    m = series_metrics(contrib, ["portfolio_id"], "portfolio_return")
+    n = complete.select(F.count("*")).scalar()
+    zero = F.when(n > 0, F.lit(0.0))
+    flat = portfolios.join(contrib.select("portfolio_id").distinct(), "portfolio_id", "left_anti").select(
+        "portfolio_id",
+        n.alias("n_dates"),
+        zero.alias("var_95"),
+        zero.alias("var_99"),
+        F.when(n > 1, F.lit(0.0)).alias("param_var_95"),
+        F.lit(None).cast("double").alias("sharpe_ratio"),
     )
-    m = series_metrics(p, ["portfolio_id"], "portfolio_return")
-    return with_empty_metrics(portfolios, m, ["portfolio_id"])
+    return with_empty_metrics(portfolios, m, ["portfolio_id"]).join(
+        flat.select("portfolio_id"), "portfolio_id", "left_anti"
+    ).unionByName(flat)
 
 
 def rolling_sharpe(

@@ -267,3 +267,11 @@ def test_volume_zscore_null_rules(spark):
     f = feat.feature_rows(prices, tickers_df(spark, ["V"])).collect()
     # Constant volume has zero spread, so every z-score is null.
     assert all(r["volume_z"] is None for r in f)
+
+
+def test_all_symbols_portfolio_holding_nothing_priced(spark, gap_case):
+    prices, tickers, _ = gap_case
+    h = holdings_df(spark, [(1, 1, 0.5), (1, 2, 0.5), (3, 99, 1.0)])
+    rows = {r["portfolio_id"]: r for r in portfolio.risk_summary_all_symbols(h, tickers, prices).collect()}
+    assert rows[3]["n_dates"] == 4 and rows[3]["var_95"] == 0 and rows[3]["sharpe_ratio"] is None
+    assert round(rows[1]["sharpe_ratio"], 6) == 10.490203
