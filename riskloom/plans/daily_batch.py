@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom.operators import features as feat
 from riskloom.operators import volatility_models as vm
@@ -60,7 +59,7 @@ def daily_batch(
     def set_weights(folder: str) -> str:
         version = snapshots.new_version(folder)
         w = weights.equal_weight_portfolios(t.portfolio_holdings, tick)
-        rows = jobs.holdings_table(w.withColumnRenamed("portfolio_id", "_p"), F.col("_p"))
+        rows = jobs.holdings_table(w)
         snapshots.write_table(rows, version, "portfolio_holdings")
         snapshots.commit(spark, version, {"stage": "weights"})
         return version

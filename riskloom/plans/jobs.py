@@ -72,11 +72,13 @@ def compute_risk_metrics(spark: SparkSession, base_dir: str, calc_date: dt.date
     return new.select("portfolio_id", "calc_date", "var_95", "var_99", "sharpe_ratio")
 
 
-def holdings_table(rows: DataFrame, portfolio_id: Column) -> DataFrame:
-    """Holdings rows with fresh ids from (ticker_id, weight) rows and a portfolio id."""
-    ids = F.row_number().over(Window.orderBy("_pid", "ticker_id")).cast("long")
-    r = rows.withColumn("_pid", portfolio_id.cast("long"))
-    return r.select(ids.alias("id"), F.col("_pid").alias("portfolio_id"), "ticker_id", "weight")
+def holdings_table(rows: DataFrame, portfolio_id: Column | None = None) -> DataFrame:
+    """Holdings rows with fresh ids from (portfolio_id, ticker_id, weight) rows; ``portfolio_id``
+    sets the portfolio of rows that have none. Ids number the new table, one row per holding."""
+    if portfolio_id is not None:
+        rows = rows.withColumn("portfolio_id", portfolio_id.cast("long"))
+    ids = F.row_number().over(Window.orderBy("portfolio_id", "ticker_id")).cast("long")
+    return rows.select(ids.alias("id"), F.col("portfolio_id").cast("long"), "ticker_id", "weight")
 
 
 def set_equal_weights(spark: SparkSession, base_dir: str, portfolio_id: int = 1) -> DataFrame:
@@ -98,8 +100,7 @@ def equal_weight_portfolios(spark: SparkSession, base_dir: str) -> DataFrame:
     t = tables(spark, base_dir)
     w = weights.equal_weight_portfolios(t.portfolio_holdings, t.tickers)
     version = snapshots.new_version(work_dir(spark, "equal_weight_portfolios"))
-    written = snapshots.write_table(holdings_table(w.withColumnRenamed("portfolio_id", "_p"), F.col("_p")).drop("_p"),
-                                    version, "portfolio_holdings")
+    written = snapshots.write_table(holdings_table(w), version, "portfolio_holdings")
     snapshots.commit(spark, version, {"job": "equal_weight_portfolios"})
     return written.select("portfolio_id", "ticker_id", "weight")
 
