@@ -230,6 +230,7 @@ def forecast_errors(daily_prices: DataFrame, tickers: DataFrame) -> DataFrame:
     pred = last_input_vol()
     ok = pred.isNotNull() & F.col("y").isNotNull()
     err = F.when(ok, pred - F.col("y"))
-    return s.groupBy("symbol").agg(
+    # Grouping by ticker id too reuses the samples' partitioning: no further exchange.
+    return s.groupBy("ticker_id", "symbol").agg(
         F.count(err).alias("n"), F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae")
-    )
+    ).drop("ticker_id")
