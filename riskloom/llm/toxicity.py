@@ -52,6 +52,6 @@ def chain_labels(labels: DataFrame) -> DataFrame:
 
 
 def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every document's chances and verdict, by a chain that never saw the labels of a fifth of them."""
+    """Every document's chances and verdict, by a chain that never saw the labels of a fifth of them (``linear.held_out``)."""
     chain = train_toxicity(docs, chain_labels(labels).where(~held_out(F.col("doc_id"))))
-    return score_toxicity(docs.select("doc_id", "text"), chain).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), *[f"p_{c}" for c in CATEGORIES], "toxic")
+    return score_toxicity(docs.select("doc_id", "text"), chain).select("doc_id", *[f"p_{c}" for c in CATEGORIES], "toxic")
