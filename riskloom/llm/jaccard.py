@@ -75,7 +75,7 @@ def _dealt(docs: DataFrame, size: int, buckets: int) -> DataFrame:
                 rows, own = [i for i, u in enumerate(use) if u], np.repeat(use, sizes)
                 hashes, owner = hashes[own], np.repeat(np.arange(len(rows), dtype=np.int32), sizes[use])
                 _, first, at, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
-                often = np.where(times[at] >= COMMON, PAST, 1).astype(np.int32)
+                often = np.where(times[at] >= COMMON, PAST, 1).astype(np.int8)
                 often[first[times >= COMMON]] = COMMON
                 bucket = np.where(often == PAST, owner, hashes % np.uint64(buckets)).astype(np.int64) % buckets
                 yield _packed(hashes, owner, bucket, [keys[i] for i in rows], sizes[use], often)
@@ -113,7 +113,7 @@ def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     keys, number = np.unique(column("keys", "<u8").reshape(-1, 2), axis=0, return_inverse=True)
     sizes = np.zeros(len(keys), np.int32)
     sizes[number] = column("sizes", "<i4")
-    return column("hashes", "<u8"), np.repeat(number, column("counts", "<i4")), keys, sizes, column("often", "<i4")
+    return column("hashes", "<u8"), np.repeat(number, column("counts", "<i4")), keys, sizes, column("often", "<i1")
 
 
 def _distinct(hashes: np.ndarray, owner: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,10 +134,10 @@ def _count(buckets: int):
         common = hashes[past], owner[past]
         hashes, owner, often = _distinct(hashes[~past], owner[~past], often[~past])
         _, at = np.unique(hashes, return_inverse=True)
-        often = np.minimum(np.bincount(at, often), COMMON).astype(np.int32)[at] if len(at) else often
+        often = np.minimum(np.bincount(at, often), COMMON).astype(np.int8)[at] if len(at) else often
         shared = often > 1
         hashes, owner = np.concatenate((hashes[shared], common[0])), np.concatenate((owner[shared], common[1]))
-        often = np.concatenate((often[shared], np.full(len(common[0]), COMMON, np.int32)))
+        often = np.concatenate((often[shared], np.full(len(common[0]), COMMON, np.int8)))
         order = np.argsort(owner, kind="stable")
         hashes, owner, often = hashes[order], owner[order], often[order]
         names = [k.tobytes() for k in keys]
