@@ -33,6 +33,9 @@ from riskloom.operators.returns import (
 
 METRIC_COLUMNS = ["n_dates", "var_95", "var_99", "param_var_95", "sharpe_ratio"]
 
+#: Keys that the dates of one ticker are dealt out over.
+TICKER_PARTS = 16
+
 
 def valid_holdings(holdings: DataFrame, tickers: DataFrame, daily_prices: DataFrame) -> DataFrame:
     """(portfolio_id, ticker_id, symbol, weight) of portfolios that hold no ticker twice,
@@ -54,7 +57,7 @@ def align_weights(holdings: DataFrame, tickers: DataFrame, daily_prices: DataFra
     """Every priced symbol's weight in each portfolio of the holdings: held weight or 0.
 
     The result is by definition dense (portfolios by priced symbols); it is built from the
-    two distinct dimension lists, with the priced-symbol list broadcast.
+    two distinct dimension lists.
     """
     dup = (
         holdings.groupBy("portfolio_id", "ticker_id").count().where(F.col("count") > 1).select("portfolio_id")
@@ -63,7 +66,7 @@ def align_weights(holdings: DataFrame, tickers: DataFrame, daily_prices: DataFra
     t = tickers.select(F.col("id").alias("ticker_id"), "symbol")
     priced = daily_prices.select("ticker_id").distinct().join(t, "ticker_id")
     held = valid_holdings(holdings, tickers, daily_prices).select("portfolio_id", "ticker_id", "weight")
-    grid = portfolios.crossJoin(F.broadcast(priced))
+    grid = portfolios.crossJoin(priced)
     return grid.join(held, ["portfolio_id", "ticker_id"], "left").select(
         "portfolio_id", "symbol", F.coalesce("weight", F.lit(0.0)).alias("weight")
     )
@@ -76,19 +79,24 @@ def covered_portfolios(holdings: DataFrame, tickers: DataFrame, daily_prices: Da
     )
 
 
+def held_returns(returns: DataFrame, held: DataFrame) -> DataFrame:
+    """Each return once for every portfolio that holds its ticker.
+
+    A ticker's dates are dealt out over ``TICKER_PARTS`` keys and its holdings repeated for each, so that a
+    benchmark held by very many portfolios expands in several tasks, whichever join is chosen.
+    """
+    part = F.pmod(F.hash("price_date"), F.lit(TICKER_PARTS))
+    r = returns.withColumn("part", part).repartition("ticker_id", "part")
+    h = held.select("portfolio_id", "ticker_id", "weight", F.explode(F.sequence(F.lit(0), F.lit(TICKER_PARTS - 1))).alias("part"))
+    return r.join(h, ["ticker_id", "part"]).drop("part")
+
+
 def portfolio_returns(holdings: DataFrame, tickers: DataFrame, daily_prices: DataFrame) -> DataFrame:
     """(portfolio_id, price_date, portfolio_return) on each portfolio's complete dates."""
     held = valid_holdings(holdings, tickers, daily_prices)
     universe = held.groupBy("portfolio_id").agg(F.count("*").alias("n_symbols"))
-    # Returns leave the per-symbol window clustered by ticker; spreading them by date first
-    # keeps a ticker held by very many portfolios (the benchmark) from expanding in one task.
-    r = (
-        own_lag_returns(priced_bars(daily_prices, tickers))
-        .select("ticker_id", "price_date", "prev_date", "log_return")
-        .repartition("price_date")
-    )
-    joined = r.join(held.select("portfolio_id", "ticker_id", "weight"), "ticker_id")
-    stats = complete_date_stats(joined, ["portfolio_id"]).join(universe, "portfolio_id")
+    r = own_lag_returns(priced_bars(daily_prices, tickers)).select("ticker_id", "price_date", "prev_date", "log_return")
+    stats = complete_date_stats(held_returns(r, held), ["portfolio_id"]).join(universe, "portfolio_id")
     return stats.where(
         (F.col("n_returns") == F.col("n_symbols")) & (F.col("min_prev") == F.col("max_prev"))
     ).select("portfolio_id", "price_date", F.col("contribution").alias("portfolio_return"))
@@ -160,9 +168,9 @@ def risk_summary_all_symbols(
     dup = h.groupBy("portfolio_id", "ticker_id").count().where(F.col("count") > 1).select("portfolio_id")
     portfolios = h.select("portfolio_id").distinct().join(dup.distinct(), "portfolio_id", "left_anti")
     held = valid_holdings(h, tickers, daily_prices).select("portfolio_id", "ticker_id", "weight")
-    on_complete = r.join(F.broadcast(complete), "price_date", "left_semi").repartition("price_date")
+    on_complete = r.join(F.broadcast(complete), "price_date", "left_semi")
     contrib = (
-        on_complete.join(held, "ticker_id")
+        held_returns(on_complete, held)
         .groupBy("portfolio_id", "price_date")
         .agg(F.sum(F.col("weight") * F.col("log_return")).alias("portfolio_return"))
     )
@@ -350,7 +358,8 @@ def _prefix_metrics(as_of_dates: list, rf: float, periods: int):
                 x = values[:k]
                 row["param_var_95"] = float(x.mean() + Z_95 * x.std(ddof=1))
                 e = x - daily
-                sd = e.std(ddof=1)
+                # The computed deviation of equal values can differ from 0 by rounding.
+                sd = e.std(ddof=1) if x.min() < x.max() else 0.0
                 row["sharpe_ratio"] = float(e.mean() / sd * math.sqrt(periods)) if sd != 0 else None
             rows.append(row)
         return pd.DataFrame(rows, columns=BACKFILL_SCHEMA.names)

@@ -37,7 +37,7 @@ def restrict_universe(bars: DataFrame, universe: Iterable[str] | DataFrame | Non
         return bars
     if not isinstance(universe, DataFrame):
         universe = symbol_list(bars.sparkSession, universe)
-    return bars.join(F.broadcast(universe.select("symbol").distinct()), "symbol", "left_semi")
+    return bars.join(universe.select("symbol").distinct(), "symbol", "left_semi")
 
 
 def own_lag_returns(bars: DataFrame) -> DataFrame:

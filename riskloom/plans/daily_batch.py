@@ -1,5 +1,5 @@
 """The daily batch: load landed bars, reset weights, compute risk, build samples, optionally
-train models and forecast, and export the dashboard extracts.
+train models, forecast if there are any, and export the dashboard extracts.
 
 Each stage writes its output below ``<root>/<stage>`` as a committed version. Running the
 batch again with the same root skips stages that already committed, so a batch stopped
@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators import features as feat
 from riskloom.operators import volatility_models as vm
 from riskloom.operators import weights
+from riskloom.operators.portfolio import priced_symbols
 from riskloom.plans import jobs, load
 from riskloom.plans.models import append_forecasts, train_and_store
+from riskloom.plans.models import model_store as stored_model_folder
 from riskloom.session import configure, ship_package, work_dir
 from riskloom.sources import snapshots
 from riskloom.sources.tables import SCHEMAS, tables
@@ -85,11 +87,14 @@ def daily_batch(
         return version
 
     st.run("samples", samples)
+    # Forecasts need models: those trained now, or else those stored by an earlier training.
+    model_store = f"{root}/models" if train else stored_model_folder(spark, stored_dir)
     if train:
-        model_store = f"{root}/models"
         st.run("train", lambda f: (train_and_store(spark, features, model_store, max_epochs),
                                    snapshots.latest_version(spark, model_store))[1])
-        models = snapshots.read_table(spark, snapshots.latest_version(spark, model_store), "models")
+    model_version = snapshots.latest_version(spark, model_store)
+    if model_version is not None:
+        models = snapshots.read_table(spark, model_version, "models")
 
         def forecast(folder: str) -> str:
             version = snapshots.new_version(folder)
@@ -97,6 +102,8 @@ def daily_batch(
             t.volatility_forecasts.write.mode("errorifexists").parquet(target)
             preds = vm.forecast(features, models)
             append_forecasts(spark, spark.read.parquet(target), preds, tick, target)
+            status = vm.scorable_symbols(features, priced_symbols(prices, tick), models.select("symbol"))
+            snapshots.write_table(status.where("status <> 'scored'"), version, "skipped")
             snapshots.commit(spark, version, {"stage": "forecast"})
             return version
 
@@ -120,6 +127,6 @@ def daily_batch(
     return spark.createDataFrame(st.log, "stage string, status string, location string")
 
 
-def run_daily_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the daily batch over ``base_dir`` below a new folder of the work area (no training)."""
-    return daily_batch(spark, base_dir, work_dir(spark, "run_daily_batch"))
+def run_daily_batch(spark: SparkSession, base_dir: str, root: str | None = None, train: bool = False) -> DataFrame:
+    """Run the daily batch over ``base_dir``. A second call with the same ``root`` resumes a stopped run."""
+    return daily_batch(spark, base_dir, root or work_dir(spark, "run_daily_batch"), train=train)

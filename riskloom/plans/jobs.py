@@ -11,7 +11,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators import features as feat
@@ -22,10 +23,20 @@ from riskloom.sources.csv_io import write_csv_extract
 from riskloom.sources.tables import SCHEMAS, STORED_TABLES, read_table, tables
 
 
-def next_ids(existing: DataFrame, rows: DataFrame, order: list[str]) -> Column:
-    """Ids after the largest existing id, numbered over the (few) new rows in ``order``."""
+def next_ids(existing: DataFrame) -> Column:
+    """Distinct ids above the largest existing id, with gaps: each task numbers its own rows."""
     max_id = existing.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    return (max_id + F.row_number().over(Window.orderBy(*order))).cast("long")
+    return (max_id + 1 + F.monotonically_increasing_id()).cast("long")
+
+
+def open_history(spark: SparkSession, stored: DataFrame, target: str) -> tuple[DataFrame, int]:
+    """The append-only table at ``target`` and its largest id; a new one begins with the ``stored`` rows."""
+    try:
+        history = spark.read.schema(stored.schema).parquet(target)
+    except AnalysisException:
+        stored.write.parquet(target)
+        history = spark.read.schema(stored.schema).parquet(target)
+    return history, history.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
 
 def risk_rows(
@@ -52,54 +63,58 @@ def append_risk_metrics(
 ) -> DataFrame:
     """Append run rows with fresh ids (above every existing id) and the run time to ``target``."""
     stamp = F.current_timestamp() if created_at is None else F.lit(created_at).cast("timestamp")
-    ids = next_ids(risk_metrics, new_rows, ["portfolio_id"])
+    ids = next_ids(risk_metrics)
     out = new_rows.select(ids.alias("id"), "portfolio_id", "calc_date", "var_95", "var_99", "sharpe_ratio",
                           stamp.alias("created_at"))
     out.write.mode("append").parquet(target)
     return spark.read.schema(SCHEMAS["risk_metrics"]).parquet(target)
 
 
-def compute_risk_metrics(spark: SparkSession, base_dir: str, calc_date: dt.date | str | None = None) -> DataFrame:
-    """Compute each portfolio's run row and append it to a risk history below the work folder."""
+def compute_risk_metrics(
+    spark: SparkSession, base_dir: str, calc_date: dt.date | str | None = None, root: str | None = None
+) -> DataFrame:
+    """Compute each portfolio's run row and append it to the risk history below ``root``.
+
+    The history begins with the stored runs and grows with every call that names the same root.
+    """
     configure(spark)
     t = tables(spark, base_dir)
-    target = f"{work_dir(spark, 'compute_risk_metrics')}/risk_metrics"
-    existing = t.risk_metrics
-    existing.write.mode("append").parquet(target)
+    target = f"{root or work_dir(spark, 'compute_risk_metrics')}/risk_metrics"
+    history, last = open_history(spark, t.risk_metrics, target)
     rows = risk_rows(t.portfolio_holdings, t.tickers, t.daily_prices, calc_date)
-    written = append_risk_metrics(spark, spark.read.parquet(target), rows, target)
-    new = written.join(existing.select("id"), "id", "left_anti")
+    written = append_risk_metrics(spark, history, rows, target)
+    new = written.where(F.col("id") > last)
     return new.select("portfolio_id", "calc_date", "var_95", "var_99", "sharpe_ratio")
 
 
 def holdings_table(rows: DataFrame, portfolio_id: Column | None = None) -> DataFrame:
     """Holdings rows with fresh ids from (portfolio_id, ticker_id, weight) rows; ``portfolio_id``
-    sets the portfolio of rows that have none. Ids number the new table, one row per holding."""
+    sets the portfolio of rows that have none. Ids are distinct and have gaps."""
     if portfolio_id is not None:
         rows = rows.withColumn("portfolio_id", portfolio_id.cast("long"))
-    ids = F.row_number().over(Window.orderBy("portfolio_id", "ticker_id")).cast("long")
+    ids = F.monotonically_increasing_id() + 1
     return rows.select(ids.alias("id"), F.col("portfolio_id").cast("long"), "ticker_id", "weight")
 
 
-def set_equal_weights(spark: SparkSession, base_dir: str, portfolio_id: int = 1) -> DataFrame:
+def set_equal_weights(spark: SparkSession, base_dir: str, portfolio_id: int = 1, root: str | None = None) -> DataFrame:
     """Replace the single portfolio's holdings with every registered ticker at equal weight."""
     configure(spark)
     t = tables(spark, base_dir)
     if t.tickers.isEmpty():
         return t.portfolio_holdings.select("ticker_id", "weight")
     w = weights.set_equal_weights(t.tickers, t.portfolio_holdings)
-    version = snapshots.new_version(work_dir(spark, "set_equal_weights"))
+    version = snapshots.new_version(root or work_dir(spark, "set_equal_weights"))
     written = snapshots.write_table(holdings_table(w, F.lit(portfolio_id)), version, "portfolio_holdings")
     snapshots.commit(spark, version, {"job": "set_equal_weights"})
     return written.select("ticker_id", "weight")
 
 
-def equal_weight_portfolios(spark: SparkSession, base_dir: str) -> DataFrame:
+def equal_weight_portfolios(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Reset every portfolio to equal weights over the distinct registered tickers it holds, in one write."""
     configure(spark)
     t = tables(spark, base_dir)
     w = weights.equal_weight_portfolios(t.portfolio_holdings, t.tickers)
-    version = snapshots.new_version(work_dir(spark, "equal_weight_portfolios"))
+    version = snapshots.new_version(root or work_dir(spark, "equal_weight_portfolios"))
     written = snapshots.write_table(holdings_table(w), version, "portfolio_holdings")
     snapshots.commit(spark, version, {"job": "equal_weight_portfolios"})
     return written.select("portfolio_id", "ticker_id", "weight")
@@ -115,12 +130,12 @@ def store_sequences(samples: DataFrame, version: str) -> DataFrame:
     return stored
 
 
-def prepare_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+def prepare_sequences(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Build the default training samples and store them as a table clustered by symbol."""
     configure(spark)
     t = tables(spark, base_dir)
     samples = feat.build_sequences(t.daily_prices, t.tickers)
-    version = snapshots.new_version(work_dir(spark, "prepare_sequences"))
+    version = snapshots.new_version(root or work_dir(spark, "prepare_sequences"))
     stored = store_sequences(samples, version)
     snapshots.commit(spark, version, {"job": "prepare_sequences"})
     return stored
@@ -166,9 +181,10 @@ def export_dashboard_to(spark: SparkSession, t, root: str) -> DataFrame:
     return spark.createDataFrame(counts, "extract string, row_count bigint")
 
 
-def export_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+def export_dashboard(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write the four extracts below ``root``, where each replaces the one of an earlier call."""
     configure(spark)
-    return export_dashboard_to(spark, tables(spark, base_dir), f"{work_dir(spark, 'export_dashboard')}")
+    return export_dashboard_to(spark, tables(spark, base_dir), root or work_dir(spark, "export_dashboard"))
 
 
 def extract_tables(

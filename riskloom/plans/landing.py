@@ -32,11 +32,6 @@ def landing_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return landing.landing_file_report(t.bar_files, t.tickers)
 
 
-def upsert_prices(spark: SparkSession, base_dir: str, update_columns=ingest.UPDATE_COLUMNS) -> DataFrame:
-    t = _t(spark, base_dir)
-    return ingest.upsert_prices(t.daily_prices, t.tickers, t.bar_files, update_columns)
-
-
 def landing_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return ingest.landing_revisions(t.daily_prices, t.tickers, t.bar_files)

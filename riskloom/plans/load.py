@@ -61,7 +61,7 @@ def merge_into_snapshot(
 ) -> str:
     """Merge ``bar_files`` into ``base_state`` and write the result as a new committed version."""
     version = snapshots.new_version(root)
-    ext = ingest.register_tickers(tickers, ingest.landed_symbols(bar_files))
+    ext = ingest.register_tickers(tickers, ingest.landed_symbols(bar_files), used_ids=unknown_stored)
     ext = snapshots.write_table(ext.drop("is_new"), version, "tickers", ["id"])
     landed = ingest.landed_states(ingest.loadable(clean_bars(bar_files)))
     state = ingest.combine_states(base_state.unionByName(landed))
@@ -115,13 +115,17 @@ def load_incremental(
     """Merge only files not merged yet; the first run starts from the stored tables.
 
     The set of merged paths lives in the snapshot next to the history it produced. Without
-    a snapshot, ``merged_paths`` names files the stored tables already reflect.
+    a snapshot, ``merged_paths`` names files the stored tables already reflect; their lines are read
+    once more to tell which of them are newer than the pending ones. With nothing pending, the current
+    version stays.
     """
     current = snapshots.latest_version(spark, root)
     if current is None:
         rows = [(p, None) for p in dict.fromkeys(merged_paths or [])]
         done = spark.createDataFrame(rows, PATHS)
-        base = ingest.stored_states(daily_prices, tickers)
+        merged = bar_files.join(done.select("path"), "path", "left_semi")
+        merged = ingest.loadable(clean_bars(merged)).join(tickers.select("symbol"), "symbol", "left_semi")
+        base = ingest.stored_states(daily_prices, tickers).unionByName(ingest.landed_states(merged))
         unknown = unknown_ticker_rows(daily_prices, tickers)
         tick = tickers
     else:
@@ -130,6 +134,8 @@ def load_incremental(
         tick = snapshots.read_table(spark, current, "tickers")
         unknown = unknown_ticker_rows(snapshots.read_table(spark, current, "daily_prices"), tick)
     pending = bar_files.join(done.select("path"), "path", "left_anti")
+    if current is not None and pending.isEmpty():
+        return current
     return merge_into_snapshot(spark, root, tick, base, unknown, done, pending)
 
 
@@ -141,17 +147,20 @@ def snapshot_history(spark: SparkSession, version: str) -> DataFrame:
 
 # Jobs over a folder of stored tables, writing below the session's checkpoint folder.
 
-def load_bar_files(spark: SparkSession, base_dir: str) -> DataFrame:
+def load_bar_files(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     configure(spark)
     t = tables(spark, base_dir)
-    version = load_bars(spark, t.tickers, t.daily_prices, t.bar_files, work_dir(spark, "load_bar_files"))
+    version = load_bars(spark, t.tickers, t.daily_prices, t.bar_files, root or work_dir(spark, "load_bar_files"))
     return snapshot_history(spark, version)
 
 
-def incremental_bar_load(spark: SparkSession, base_dir: str, merged_paths: Iterable[str] | None = None) -> DataFrame:
+def incremental_bar_load(
+    spark: SparkSession, base_dir: str, merged_paths: Iterable[str] | None = None, root: str | None = None
+) -> DataFrame:
+    """Merge the files that earlier calls with the same ``root`` have not merged; return the history."""
     configure(spark)
     t = tables(spark, base_dir)
-    root = work_dir(spark, "incremental_bar_load")
+    root = root or work_dir(spark, "incremental_bar_load")
     version = load_incremental(spark, t.tickers, t.daily_prices, t.bar_files, root, merged_paths)
     return snapshot_history(spark, version)
 

@@ -52,9 +52,15 @@ def configure(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set to a fresh local folder only when unset."""
+    """The shared checkpoint folder of the session.
+
+    When unset, a local session gets a fresh local folder. On a cluster each executor would write to its
+    own disk, so that there it is an error.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-ckpt-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

@@ -107,10 +107,3 @@ class Tables:
 
 def tables(spark: SparkSession, base_dir: str) -> Tables:
     return Tables(spark, base_dir)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than cores (a single large file or row
-    group) over all cores before per-row parsing; a no-op on inputs of many files."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
