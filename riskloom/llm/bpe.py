@@ -23,7 +23,7 @@ from riskloom.llm.runtime import prepare
 #: Pieces of text that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces and token pairs that a worker remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 class Vocabulary:

@@ -23,7 +23,7 @@ from riskloom.llm.runtime import prepare
 PHRASE_WORDS = 10
 #: Bytes of item text that go to the tasks at once; more items are searched block after block.
 ITEM_BLOCK_BYTES = 8 << 20
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = (4 << 20) - 1
 
 SPANS = "array<struct<start:int,end:int>>"
 

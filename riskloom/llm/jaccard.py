@@ -32,7 +32,7 @@ from riskloom.llm.runtime import prepare, stored
 SHINGLE_WORDS = 5
 SIMILARITY = Fraction(4, 5)
 KEY_BYTES = 16
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = (4 << 20) - 1
 #: Sets that hold a shingle are counted up to here. A slice of documents that alone has as many
 #: sends one of them to be counted, and the others past the count.
 COMMON = 32

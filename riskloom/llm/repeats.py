@@ -26,7 +26,7 @@ from riskloom.llm.runtime import prepare
 PASSAGE_WORDS = 50
 #: Words whose hashes choose an anchor, and words that two suffixes must share to be extended.
 ANCHOR_SPAN = 32
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = (4 << 20) - 1
 
 #: Suffixes by bucket: their hashes and numbers of windows; the windows' hashes, documents and
 #: starts. Without suffixes, it has passages that are known already: documents, starts and ends.

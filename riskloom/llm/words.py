@@ -17,6 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+#: Slices up to this size share one table of powers; it stays in the worker's memory.
+USUAL_BYTES = 4 << 20
 
 _BYTES = np.arange(256)
 #: Words parted by white space: every byte but space and 09 to 0D.
@@ -49,8 +51,17 @@ def _folded() -> np.ndarray:
 _VALUES = _folded()
 
 
-@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, as many as a text of ``size`` bytes needs."""
+    return _usual_powers() if size <= USUAL_BYTES else _new_powers(size)
+
+
+@lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _new_powers(USUAL_BYTES)
+
+
+def _new_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     def run(base: int) -> np.ndarray:
         out = np.full(size, base, np.uint64)
         out[0] = 1
@@ -90,7 +101,7 @@ def scan(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     """The words of one slice of texts; a null has none."""
     data, offsets = buffers(texts)
     n = len(data)
-    powers, inverse = _powers(max(SLICE_BYTES * 2, 1 << int(n + 1).bit_length()))
+    powers, inverse = _powers(n + 1)
     inside = word_bytes[data]
     edge = np.zeros(n + 1, bool)
     edge[offsets] = True
