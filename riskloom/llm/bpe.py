@@ -23,7 +23,9 @@ from riskloom.llm.runtime import prepare
 #: Pieces of text that are encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces and token pairs that a worker remembers before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
+#: Rows converted at a time, so that few texts stand in memory as Python objects.
+STEP_ROWS = 100
 
 
 class Vocabulary:
@@ -135,7 +137,9 @@ def _mapped(column: str, new: str, kind: pa.DataType, convert: Callable[[Vocabul
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = convert(vocabulary(data))
         for batch in batches:
-            yield batch.set_column(batch.schema.get_field_index(new), new, pa.array([one(x) for x in batch.column(column).to_pylist()], kind))
+            for start in range(0, batch.num_rows, STEP_ROWS):
+                part = batch.slice(start, STEP_ROWS)
+                yield part.set_column(part.schema.get_field_index(new), new, pa.array([one(x) for x in part.column(column).to_pylist()], kind))
 
     return run
 
