@@ -1,17 +1,14 @@
 """Equal portfolio weights.
 
 A weight is 1/N rounded to four places the way Python's ``round`` does it: on the exact
-binary value of the double nearest 1/N, with ties to even. That differs from decimal
-rounding of 1/N exactly when 1/N is a decimal tie (N = 32, 160, 800, 4000, 20000), so the
-rounding itself is done by Python on the per-portfolio count, one value per portfolio.
+binary value of the double nearest 1/N, with ties to even. Spark rounds halves of the
+decimal form up, which gives another weight only for N = 32: 1/32 is exact in binary.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 WEIGHT_PLACES = 4
 
@@ -21,14 +18,11 @@ def equal_weight(n: int, places: int = WEIGHT_PLACES) -> float:
     return round(1.0 / n, places)
 
 
-@F.pandas_udf(T.DoubleType())
-def _equal_weight_udf(n: pd.Series) -> pd.Series:
-    return n.map(lambda k: equal_weight(int(k)) if k else None)
-
-
 def equal_weight_col(n: Column) -> Column:
-    """Vectorised :func:`equal_weight` over a column of counts, as decimal(5,4)."""
-    return _equal_weight_udf(n).cast("decimal(5,4)")
+    """:func:`equal_weight` of a column of counts, as decimal(5,4); null for 0."""
+    share = F.try_divide(F.lit(1.0), n)
+    rounded = F.when(n == 32, F.bround(share, WEIGHT_PLACES)).otherwise(F.round(share, WEIGHT_PLACES))
+    return rounded.cast("decimal(5,4)")
 
 
 def set_equal_weights(tickers: DataFrame, holdings: DataFrame) -> DataFrame:

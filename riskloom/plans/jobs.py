@@ -121,8 +121,11 @@ def equal_weight_portfolios(spark: SparkSession, base_dir: str, root: str | None
 
 
 def store_sequences(samples: DataFrame, version: str) -> DataFrame:
-    """Write samples clustered by symbol (hash-partitioned, date-sorted) and a per-symbol count report."""
-    clustered = samples.repartition("symbol").sortWithinPartitions("symbol", "price_date")
+    """Write samples clustered by symbol, in date order, and a per-symbol count report.
+
+    Samples come from windows over each ticker, so that a symbol's samples are in one partition already.
+    """
+    clustered = samples.sortWithinPartitions("symbol", "price_date")
     clustered.write.mode("errorifexists").parquet(f"{version}/sequences")
     stored = samples.sparkSession.read.schema(samples.schema).parquet(f"{version}/sequences")
     counts = stored.groupBy("symbol").agg(F.count("*").alias("n_samples"))
@@ -222,7 +225,7 @@ def land_bars(spark: SparkSession, bars: DataFrame, landing_root: str, run_tag:
     from riskloom.sources.csv_io import write_vendor_files
     from riskloom.sources.landing import read_bar_csv_folder, read_raw_bars
 
-    tag = run_tag or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H%M%S")
+    tag = run_tag or dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H%M%S%f")
     run_dir = f"{landing_root}/run={tag}"
     write_vendor_files(spark, bars, run_dir)
     back = read_raw_bars(read_bar_csv_folder(spark, run_dir))
@@ -233,11 +236,16 @@ def land_bars(spark: SparkSession, bars: DataFrame, landing_root: str, run_tag:
     )
 
 
-def land_raw_bars(spark: SparkSession, base_dir: str, symbols=None, start=None, end=None) -> DataFrame:
-    """Land the selected stored bars as vendor-layout CSV files and read them back."""
+def land_raw_bars(
+    spark: SparkSession, base_dir: str, symbols=None, start=None, end=None, root: str | None = None
+) -> DataFrame:
+    """Land the selected stored bars as vendor-layout CSV files and read them back.
+
+    Calls that name the same ``root`` share one landing, where a symbol's newest file counts.
+    """
     from riskloom.operators.lookup import select_bars
 
     configure(spark)
     t = tables(spark, base_dir)
     bars = select_bars(t.daily_prices, t.tickers, symbols, start, end)
-    return land_bars(spark, bars, f"{work_dir(spark, 'land_raw_bars')}/landing")
+    return land_bars(spark, bars, f"{root or work_dir(spark, 'land_raw_bars')}/landing")
