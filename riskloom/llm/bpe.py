@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -24,6 +25,8 @@ from riskloom.llm.runtime import prepare
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces and token pairs that a worker remembers before it starts anew.
 REMEMBERED = 300_000
+#: Bytes of a piece's beginning whose last tokens are remembered for other pieces that begin alike.
+HEAD_BYTES = 6
 #: Rows converted at a time, so that few texts stand in memory as Python objects.
 STEP_ROWS = 100
 
@@ -35,10 +38,11 @@ class Vocabulary:
         lines = (line.split() for line in data.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.suffixes = {token[i:] for token in self.ranks for i in range(len(token))}
         self.pieces = regex.compile(pattern)
         self.halves: dict[bytes, tuple[bytes, bytes]] = {}
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
+        self.after: defaultdict[bytes, dict[bytes, bool]] = defaultdict(dict)
+        self.n_pairs = 0
+        self.heads: dict[bytes, list[bytes]] = {}
         self.known: dict[str, tuple[int, ...]] = {}
 
     def half(self, token: bytes) -> tuple[bytes, bytes]:
@@ -57,12 +61,6 @@ class Vocabulary:
         Goes back through the merges that made them. At each stage, the parts that touch must not
         merge before the next merge of either; equal merges go from left to right.
         """
-        if len(self.pairs) > REMEMBERED:
-            self.pairs.clear()
-        fits = self.pairs[left, right] = self._stand(left, right)
-        return fits
-
-    def _stand(self, left: bytes, right: bytes) -> bool:
         ranks = self.ranks
         left_end = right_end = len(ranks) * 2
         while True:
@@ -80,27 +78,34 @@ class Vocabulary:
 
     def last_tokens(self, piece: bytes, known: list[bytes] | None = None) -> list[bytes]:
         """The last token of each non-empty prefix's encoding; ``known`` has those of the first prefixes."""
-        last = list(known or [])
-        ranks, suffixes, pairs = self.ranks, self.suffixes, self.pairs
+        last, ranks = list(known or []), self.ranks
+        if self.n_pairs > REMEMBERED:
+            self.after.clear()
+            self.n_pairs = 0
+        # What is known of the tokens that follow each prefix; any token can follow the empty one.
+        after = [self.after[token] for token in [b"", *last]]
         for end in range(len(last) + 1, len(piece) + 1):
             for start in range(end - 1, -1, -1):
                 token = piece[start:end]
-                if token in ranks:
-                    if start == 0:
-                        last.append(token)
-                        break
-                    fits = pairs.get((last[start - 1], token))
-                    if fits is None:
-                        fits = self.fits(last[start - 1], token)
-                    if fits:
-                        last.append(token)
-                        break
-                elif token not in suffixes:
-                    raise ValueError(f"the vocabulary has no token for a byte of {piece!r}")
+                fits = after[start].get(token)
+                if fits is None and token in ranks:
+                    fits = after[start][token] = start == 0 or self.fits(last[start - 1], token)
+                    self.n_pairs += 1
+                if fits:
+                    last.append(token)
+                    after.append(self.after[token])
+                    break
+            else:
+                raise ValueError(f"the vocabulary has no token for a byte of {piece!r}")
         return last
 
     def encode_piece(self, piece: bytes) -> list[int]:
-        last, end, ids = self.last_tokens(piece), len(piece), []
+        head = piece[:HEAD_BYTES]
+        if head not in self.heads:
+            if len(self.heads) > REMEMBERED:
+                self.heads.clear()
+            self.heads[head] = self.last_tokens(head)
+        last, end, ids = self.last_tokens(piece, self.heads[head]), len(piece), []
         while end:
             token = last[end - 1]
             ids.append(self.ranks[token])
