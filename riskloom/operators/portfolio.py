@@ -237,6 +237,25 @@ def rolling_var(
     )
 
 
+def tested_returns(
+    holdings: DataFrame, tickers: DataFrame, daily_prices: DataFrame, window: int, confidence: float
+) -> DataFrame:
+    """The portfolio series with ``v_prev``, the rolling VaR of the preceding date (null: not tested)."""
+    p = portfolio_returns(holdings, tickers, daily_prices)
+    v = rolling_quantile("portfolio_return", ["portfolio_id"], "price_date", window, 1 - confidence)
+    w = Window.partitionBy("portfolio_id").orderBy("price_date")
+    return p.select("portfolio_id", "price_date", "portfolio_return", v.alias("v")).select(
+        "portfolio_id", "price_date", "portfolio_return", F.lag("v").over(w).alias("v_prev")
+    )
+
+
+def exception_counts() -> list[Column]:
+    return [
+        F.count("v_prev").alias("n_tested"),
+        F.count_if(F.col("portfolio_return") < F.col("v_prev")).alias("n_exceptions"),
+    ]
+
+
 def var_exceptions(
     holdings: DataFrame,
     tickers: DataFrame,
@@ -245,16 +264,8 @@ def var_exceptions(
     confidence: float = 0.95,
 ) -> DataFrame:
     """VaR backtest: days whose return fell below the rolling VaR of the preceding date."""
-    p = portfolio_returns(holdings, tickers, daily_prices)
-    v = rolling_quantile("portfolio_return", ["portfolio_id"], "price_date", window, 1 - confidence)
-    w = Window.partitionBy("portfolio_id").orderBy("price_date")
-    tested = p.select("portfolio_id", "price_date", "portfolio_return", v.alias("v")).select(
-        "portfolio_id", "portfolio_return", F.lag("v").over(w).alias("v_prev")
-    )
-    counts = tested.groupBy("portfolio_id").agg(
-        F.count("v_prev").alias("n_tested"),
-        F.count_if(F.col("portfolio_return") < F.col("v_prev")).alias("n_exceptions"),
-    )
+    tested = tested_returns(holdings, tickers, daily_prices, window, confidence)
+    counts = tested.groupBy("portfolio_id").agg(*exception_counts())
     out = covered_portfolios(holdings, tickers, daily_prices).select("portfolio_id").join(
         counts, "portfolio_id", "left"
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import features as feat
-from riskloom.operators import lookup, portfolio, quality, reports
+from riskloom.operators import lookup, portfolio, quality, reports, risk_review
 from riskloom.operators import returns as ret
 from riskloom.session import configure
 from riskloom.sources.tables import tables
@@ -131,6 +131,21 @@ def backfill_risk_metrics(spark: SparkSession, base_dir: str, as_of_dates=None)
     return portfolio.backfill_risk_metrics(t.portfolio_holdings, t.tickers, t.daily_prices, as_of_dates)
 
 
+def risk_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return risk_review.risk_contributions(t.portfolio_holdings, t.tickers, t.daily_prices)
+
+
+def rolling_var_exceptions_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return risk_review.rolling_var_exceptions_by_year(t.portfolio_holdings, t.tickers, t.daily_prices)
+
+
+def drawdown_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return risk_review.drawdown_episodes(t.portfolio_holdings, t.tickers, t.daily_prices)
+
+
 # Features and samples
 
 def aligned_features(spark: SparkSession, base_dir: str, align: str = "symbol") -> DataFrame:
