@@ -66,6 +66,29 @@ def test_stream_risk_refresh_equals_risk_on_merged_history(spark, sf001, tmp_pat
     assert same(expected, got)
 
 
+def test_incremental_risk_recomputes_touched_portfolios_only(spark, sf001, tmp_path):
+    from riskloom.operators import portfolio
+
+    t = tables(spark, sf001)
+    # One landed symbol alone, so that portfolios without it must keep their stored result.
+    held = t.portfolio_holdings.join(t.tickers.select(F.col("id").alias("ticker_id"), "symbol"), "ticker_id")
+    symbol = held.groupBy("symbol").agg(F.count_distinct("portfolio_id").alias("n")).orderBy("n", "symbol").first()["symbol"]
+    holders = {r[0] for r in held.where(F.col("symbol") == symbol).select("portfolio_id").distinct().collect()}
+    landing_dir, root = str(tmp_path / "landing4"), work_dir(spark, "test_incremental_risk")
+    os.makedirs(landing_dir)
+    lines = t.bar_files.where(F.col("path").endswith(f"/{symbol}.csv"))
+    pq.write_table(lines.toArrow(), f"{landing_dir}/bar_files_1.parquet")
+    got = streams.stream_incremental_risk_into(spark, landing_dir, sf001, root)
+    recomputed = spark.read.parquet(*[f"{p}/data" for p in streams.committed(spark, root, "risk")])
+    assert {r["portfolio_id"] for r in recomputed.collect()} <= holders
+    assert len(holders) < got.count()
+    # The rest lands after a restart.
+    pq.write_table(t.bar_files.toArrow(), f"{landing_dir}/bar_files_2.parquet")
+    got = streams.stream_incremental_risk_into(spark, landing_dir, sf001, root)
+    ext, bars = streams.merged_tables(spark, root, t.daily_prices, t.tickers)
+    assert same(portfolio.risk_summary(t.portfolio_holdings, ext, bars), got)
+
+
 def test_stream_forecast_view(spark, sf001):
     from riskloom.plans import analytics
 
