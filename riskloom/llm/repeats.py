@@ -92,7 +92,7 @@ def _slice(part: pa.RecordBatch, size: int, span: int, buckets: int) -> Iterator
                 "bucket": b,
                 "suffixes": s[begins].tobytes(),
                 "counts": np.diff(np.concatenate((begins, [len(s)]))).astype(np.int32).tobytes(),
-                "windows": windows[at].astype(np.uint32).tobytes(),
+                "windows": windows[at].tobytes(),
                 "rows": rows[at].tobytes(),
                 "starts": starts[at].astype(np.int32).tobytes(),
             }
@@ -124,7 +124,7 @@ def _compare(table: pa.Table, size: int) -> pa.Table:
     shared[order[1:][equal]] = shared[order[:-1][equal]] = True
     use = np.repeat(shared, counts)
     rows, starts = column(table, "rows", "<i8")[use], column(table, "starts", "<i4")[use]
-    key = words.mix(np.repeat(suffixes, counts)[use]) ^ column(table, "windows", "<u4")[use].astype(np.uint64)
+    key = column(table, "windows", "<u8")[use]
     _, which = np.unique(key, return_inverse=True)
     low, high = np.full(len(key), np.iinfo(np.int64).max), np.full(len(key), np.iinfo(np.int64).min)
     np.minimum.at(low, which, rows)

@@ -79,6 +79,13 @@ def test_repeated_passages_match_all_windows(docs):
     assert covered
 
 
+def test_passages_that_differ_in_one_word_are_not_repeated(spark):
+    # Of these windows' hashes, the last 32 bits are equal.
+    shared = " ".join(f"s{i}" for i in range(49))
+    table = spark.createDataFrame([(1, f"w63990 {shared}"), (2, f"w220761 {shared}")], "doc_id long, text string").repartition(2, "doc_id")
+    assert repeats.repeated_passages(table).collect() == []
+
+
 @pytest.mark.parametrize("block", [8 << 20, 200])
 def test_benchmark_phrases_match_a_plain_search(spark, docs, block):
     items = spark.createDataFrame([(1, text(25, 40)), (2, "one, TWO"), (3, None), (4, "!"), (None, text(30, 12))], "item_id long, text string")
