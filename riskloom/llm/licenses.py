@@ -1,6 +1,6 @@
 """License scan: ordered signature rules over the words of whole texts.
 
-A text is brought to plain words first. One test for any keyword lets most documents pass by. For
+A text is brought to plain words first. One test for all rules together lets most documents pass by. For
 the rest, each rule whose keyword occurs is matched, and of overlapping detections those inside a
 longer one, or beside one of a better rule, are suppressed. All of it is one projection of built-in
 functions; documents aren't shuffled.
@@ -37,7 +37,9 @@ NAMES = [
     ("apache-1.1", "apache", rf"apache(?: software)?(?: license)?{_V} 1 1"),
     ("apache", "apache", r"apache(?: software)? license"),
     ("mit-0", "mit", r"mit no attribution(?: license)?"),
-    ("mit", "mit", r"(?:mit|expat|x11)(?: license)?"),
+    ("mit", "mit", r"mit(?: license)?"),
+    ("mit", "expat", r"expat(?: license)?"),
+    ("mit", "x11", r"x11(?: license)?"),
     ("bsd-2-clause", "bsd", r"(?:simplified bsd|freebsd|bsd 2 clause|2 clause bsd)(?: license)?"),
     ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: license)?"),
     ("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)(?: license)?"),
@@ -77,9 +79,6 @@ FORMS = [
     (r"(?:license|licence|copying|copyright)(?: is| file)? (?:the )?{}", 0.8),
     (r"{} (?:as published by|applies|applied|see|for (?:more )?details)", 0.7),
 ]
-#: One of these words must stand in a text for any rule to be tried.
-ANCHORS = r"(?i) (?:licen[sc]\w*|copyright|copyleft|reserved|unlicense|cc by|cc0|wtfpl|[al]?gpl\w*|general public|creative commons|public domain|bsd) "
-
 #: A bare name counts if it says that it is a license, or can't mean anything else.
 BARE = (r"{}", 0.6)
 _AMBIGUOUS = {"mit", "apache-2.0", "cc"}
@@ -95,6 +94,14 @@ def rules() -> list[tuple[int, str, str, str, float]]:
     return found
 
 
+def any_rule() -> str:
+    """A pattern that occurs in exactly the texts in which a rule or a fixed phrase does."""
+    bare = [name for label, _, name in NAMES if label not in _AMBIGUOUS]
+    # Every form holds a name, so only names that don't count alone need their forms.
+    other = "|".join(name for label, _, name in NAMES if label in _AMBIGUOUS)
+    return rf"(?i)(?<= )(?:{'|'.join([*PHRASES, *bare, *[form.format(f'(?:{other})') for form, _ in FORMS]])})(?= )"
+
+
 def plain_words(text: Column) -> Column:
     """The words of a text (letters, digits and non-ASCII characters) with a space around each."""
     spaced = F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " "))
@@ -116,7 +123,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     hits = "array<struct<start:int,end:int,priority:int,label:string,sure:double>>"
     table = F.array(*[F.struct(F.lit(p).alias("priority"), F.lit(label).alias("label"), F.lit(k).alias("keyword"), F.lit(r).alias("pattern"), F.lit(s).alias("sure")) for p, label, k, r, s in rules()])
     words = F.col("_words")
-    worth = F.rlike(words, F.lit(ANCHORS))
+    worth = F.rlike(words, F.lit(any_rule()))
 
     def word(m: Column) -> Column:
         return spaces(F.substring(words, F.lit(1), m["start"])) - 1

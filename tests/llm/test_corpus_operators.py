@@ -153,6 +153,31 @@ def test_license_phrases_and_rules(spark):
     assert (found[5].labels, found[6].labels) == ("mit", "")
 
 
+def examples(pattern):
+    """Texts that a rule's pattern matches: each choice within it is taken once, optional parts are left out and put in."""
+    pattern = re.sub(r"\(\?i\)|\(\?<= \)|\(\?= \)", "", pattern).replace(r"\w*", "")
+    groups = re.compile(r"\((?:\?:)?([^()]*)\)(\??)")
+    found = set()
+    for pick in range(8):
+        text = pattern
+        while m := groups.search(text):
+            choices = m[1].split("|")
+            text = text[: m.start()] + ("" if m[2] and pick % 2 else choices[pick % len(choices)]) + text[m.end() :]
+        text = re.sub(r"\[(.)[^]]*\]", r"\1", text)
+        found.add(re.sub(r"(.)\?", "" if pick % 2 else r"\1", text))
+    return found
+
+
+def test_every_license_rule_applies_in_the_whole_scan(spark):
+    texts = {(label, e) for _, label, _, pattern, _ in licenses.rules() for e in examples(pattern) if re.search(pattern, f" {e} ")}
+    texts |= {("mit", "Released under MIT."), ("apache-2.0", "Distributed under Apache 2.0"), ("mit", "Released under the Expat license")}
+    assert {label for label, _ in texts} == {rule[1] for rule in licenses.rules()}
+    table = spark.createDataFrame(sorted(texts), "label string, text string").repartition(8)
+    found = licenses.scan_licenses(table).select("label", "text", F.col("detections.label").alias("labels")).collect()
+    assert [(r.label, r.text, r.labels) for r in found if not r.labels] == []
+    assert {r.label for r in found if r.label in r.labels} == {label for label, _ in texts}
+
+
 def test_personal_data(spark):
     # All addresses, numbers and keys are made up for the test.
     texts = ["a@b.cx_y@d.e", "x 1.2.3.4.5.6.7.8 999.1.1.1", "4111 1111 1111 1111, 4111 1111 1111 1112", "+1 (706) 555-3138 or +12", "é😀 a.b@c-d.org", None, "", "1" * 30_000]
