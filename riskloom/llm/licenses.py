@@ -81,25 +81,52 @@ FORMS = [
 ]
 #: A bare name counts if it says that it is a license, or can't mean anything else.
 BARE = (r"{}", 0.6)
-_AMBIGUOUS = {"mit", "apache-2.0", "cc"}
+#: Names with another meaning as well, in the form that says that they are licenses.
+CLEAR = [
+    ("apache-2.0", "apache", rf"apache(?: software)?(?: license{_V} 2(?: 0)?|{_V} 2(?: 0)? license)"),
+    ("mit", "mit", r"mit license"),
+    ("mit", "expat", r"expat license"),
+    ("mit", "x11", r"x11 license"),
+    ("cc", "creative commons", r"creative commons(?: attribution)?(?: non ?commercial)?(?: share ?alike| no ?deriv\w*)?(?: [1-4] [05])?(?: international| unported| generic)?(?: public)? license"),
+]
+_AMBIGUOUS = {label for label, _, _ in CLEAR}
+
+_BSD = r"redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
+_BSD_BOTH = rf"{_BSD}(?: [^ ]+){{20,80}}? materials provided with the distribution"
+_MIT = r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the [^ ]?software[^ ]? to deal in the software without restriction"
+#: What the licenses themselves say, with how sure it makes one. Of the BSD family, the conditions after the first two tell.
+BODIES = [
+    ("mit-0", "free of charge", rf"{_MIT}(?: [^ ]+){{20,40}}? furnished to do so the software is provided"),
+    ("mit", "free of charge", _MIT),
+    ("bsd-2-clause", "redistribution and use", rf"{_BSD_BOTH} this software is provided"),
+    ("bsd-3-clause", "redistribution and use", rf"{_BSD_BOTH}(?: [^ ]{{1,3}})? (?:neither the names? of|the names? of)"),
+    ("bsd-4-clause", "redistribution and use", rf"{_BSD_BOTH}(?: [^ ]{{1,3}})? all advertising materials"),
+    ("apache-1.1", "redistribution and use", rf"{_BSD_BOTH}(?: [^ ]{{1,3}})? the end user documentation(?: [^ ]+){{5,20}}? developed by the apache software foundation"),
+    ("bsd", "redistribution and use", _BSD),
+    ("isc", "permission to use", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("apache-2.0", "shall mean the terms", r"license[^ ]? shall mean the terms and conditions for use reproduction and distribution as defined by sections 1 through 9 of this document"),
+]
+BODY_SURE = 0.95
 
 
 def rules() -> list[tuple[int, str, str, str, float]]:
     """Priority (smaller is better), label, keyword, pattern and sureness of every rule."""
-    found = []
-    for form, sure in [*FORMS, BARE]:
-        for label, keyword, name in NAMES:
-            if form != BARE[0] or label not in _AMBIGUOUS:
-                found.append((len(found), label, keyword, rf"(?i)(?<= ){form.format(f'(?:{name})')}(?= )", sure))
-    return found
+    named = [(label, keyword, form.format(f"(?:{name})"), sure) for form, sure in FORMS for label, keyword, name in NAMES]
+    bodies = [(*body, BODY_SURE) for body in BODIES]
+    bare = [(label, keyword, BARE[0].format(f"(?:{name})"), BARE[1]) for label, keyword, name in _bare_names()]
+    return [(i, label, keyword, rf"(?i)(?<= ){pattern}(?= )", sure) for i, (label, keyword, pattern, sure) in enumerate([*bodies, *named, *bare])]
+
+
+def _bare_names() -> list[tuple[str, str, str]]:
+    return [*CLEAR, *[n for n in NAMES if n[0] not in _AMBIGUOUS]]
 
 
 def any_rule() -> str:
     """A pattern that occurs in exactly the texts in which a rule or a fixed phrase does."""
-    bare = [name for label, _, name in NAMES if label not in _AMBIGUOUS]
+    alone = [pattern for _, _, pattern in [*_bare_names(), *BODIES]]
     # Every form holds a name, so only names that don't count alone need their forms.
     other = "|".join(name for label, _, name in NAMES if label in _AMBIGUOUS)
-    return rf"(?i)(?<= )(?:{'|'.join([*PHRASES, *bare, *[form.format(f'(?:{other})') for form, _ in FORMS]])})(?= )"
+    return rf"(?i)(?<= )(?:{'|'.join([*PHRASES, *alone, *[form.format(f'(?:{other})') for form, _ in FORMS]])})(?= )"
 
 
 def plain_words(text: Column) -> Column:

@@ -169,7 +169,7 @@ def examples(pattern):
 
 
 def test_every_license_rule_applies_in_the_whole_scan(spark):
-    texts = {(label, e) for _, label, _, pattern, _ in licenses.rules() for e in examples(pattern) if re.search(pattern, f" {e} ")}
+    texts = {(label, e) for _, label, _, pattern, _ in licenses.rules() if "{" not in pattern for e in examples(pattern) if re.search(pattern, f" {e} ")}
     texts |= {("mit", "Released under MIT."), ("apache-2.0", "Distributed under Apache 2.0"), ("mit", "Released under the Expat license")}
     assert {label for label, _ in texts} == {rule[1] for rule in licenses.rules()}
     table = spark.createDataFrame(sorted(texts), "label string, text string").repartition(8)
@@ -178,6 +178,34 @@ def test_every_license_rule_applies_in_the_whole_scan(spark):
     assert {r.label for r in found if r.label in r.labels} == {label for label, _ in texts}
 
 
+def test_license_files_without_a_naming_phrase(spark):
+    mit = 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so'
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+    1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+    isc = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    apache = '"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document.'
+    texts = [
+        ("MIT License\n\nCopyright (c) 2024 Someone\n\nPermission is hereby granted, free of charge", "mit"),
+        (f"{mit}, subject to the following conditions:", "mit"),
+        (f"{mit}.\n\nTHE SOFTWARE IS PROVIDED", "mit-0"),
+        (f"{bsd}\n\nTHIS SOFTWARE IS PROVIDED", "bsd-2-clause"),
+        (f"{bsd}\n3. Neither the name of the copyright holder", "bsd-3-clause"),
+        (f"{bsd}\n3. All advertising materials mentioning", "bsd-4-clause"),
+        (bsd, "bsd"),
+        (f"{isc}, provided that the above copyright notice and this permission notice appear in all copies.", "isc"),
+        (f"{isc}.", ""),
+        (apache, "apache-2.0"),
+        ("Apache License, Version 2.0", "apache-2.0"),
+        ("The Apache 2.0 License", "apache-2.0"),
+        ("Creative Commons Attribution-ShareAlike 4.0 International License", "cc"),
+        ("mit Apache 2.0 und Creative Commons", ""),
+    ]
+    table = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.license_report(table).collect()}
+    assert [found[i] for i in range(len(texts))] == [label for _, label in texts]
+
+
 def test_personal_data(spark):
     # All addresses, numbers and keys are made up for the test.
     texts = ["a@b.cx_y@d.e", "x 1.2.3.4.5.6.7.8 999.1.1.1", "4111 1111 1111 1111, 4111 1111 1111 1112", "+1 (706) 555-3138 or +12", "é😀 a.b@c-d.org", None, "", "1" * 30_000]
