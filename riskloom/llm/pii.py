@@ -3,6 +3,7 @@
 Entities of fixed form are seeds. What stands before them makes lexical patterns; identifiers in the
 text and the patterns that they occur in form a graph, over which Spark spreads trust for a few
 rounds: a pattern is as good as the identifiers in it, an identifier as good as its best pattern.
+Patterns of plain words stand before all sorts of things, so they can't vouch for themselves.
 Patterns that end up trusted mark identifiers that no fixed form knows. Texts are read once; the
 graph holds only identifiers and their contexts, counted before they are shuffled.
 """
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.matches import matches
+from riskloom.llm.matches import MATCHES, matches
 from riskloom.llm.runtime import stored
 
 #: Kinds in the order in which spans are listed.
@@ -29,8 +30,9 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IDENTIFIER = r"(?<![A-Za-z0-9._%+@-])[A-Za-z._%+@-]*+[0-9][A-Za-z0-9._%+@-]*+(?<=[A-Za-z0-9._%+@-]{8})"
 #: Keys are seeds as well: 32 hexadecimal digits or more.
 KEY = r"^[0-9a-f]{32,}$|^[0-9A-F]{32,}$"
-#: What stands before an identifier on its line, from the last word on.
+#: What stands before an identifier on its line: a word with a sign that a value follows, or else the last one to three words.
 CONTEXT = r"([^\s\d]{1,40}[^\S\n]*[=:#][^\S\n]*[\"'(]?)$"
+WORDS = [rf"(?<=\s)((?:[^\s\d]{{1,40}}[^\S\n]+){{{n}}}[\"'(]?)$" for n in (1, 2, 3)]
 CONTEXT_CHARS = 60
 ROUNDS = 3
 #: A pattern is trusted from this mean score on, if it holds so many different identifiers.
@@ -86,12 +88,14 @@ def _overlaps(spans: Column, m: Column) -> Column:
 
 def learn_patterns(found: DataFrame) -> DataFrame:
     """Trusted contexts, from ``found``: context, value, seed (1 or 0) of every identifier."""
+    signed = F.rlike("context", F.lit(CONTEXT))
     graph = stored(found.groupBy("context", "value").agg(F.max("seed").cast("double").alias("seed")), "identifiers")
     score = graph.select("context", "value", F.col("seed").alias("score"))
     for _ in range(ROUNDS):
         patterns = score.groupBy("context").agg(F.avg("score").alias("trust"), F.count("*").alias("n")).where(F.col("n") >= SUPPORT)
-        best = graph.join(patterns, "context").groupBy("value").agg(F.max("trust").alias("best"))
-        score = stored(graph.join(best, "value", "left").select("context", "value", F.greatest("seed", F.coalesce("best", F.lit(0.0))).alias("score")), "scores")
+        best = graph.join(patterns, "context").groupBy("value").agg(F.max("trust").alias("best"), F.max(F.when(signed, F.col("trust"))).alias("best_signed"))
+        given = F.when(signed, F.col("best")).otherwise(F.col("best_signed"))
+        score = stored(graph.join(best, "value", "left").select("context", "value", F.greatest("seed", F.coalesce(given, F.lit(0.0))).alias("score")), "scores")
     trusted = score.groupBy("context").agg(F.avg("score").alias("trust"), F.count("*").alias("n"))
     return trusted.where((F.col("trust") >= TRUST) & (F.col("n") >= SUPPORT)).select("context")
 
@@ -105,20 +109,27 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     tells rows with an equal doc_id apart.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    identifiers = F.when(F.rlike(F.col("text"), F.lit("[0-9]")), matches(F.col("text"), IDENTIFIER))
+    identifiers = F.when(F.rlike(F.col("text"), F.lit("[0-9]")), matches(F.col("text"), IDENTIFIER)).otherwise(F.array().cast(MATCHES))
 
-    def described(m: Column) -> Column:
+    def described(m: Column, value: Column, seed: Column) -> Column:
         before = F.substring(F.col("text"), F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT_CHARS)))
-        seed = _overlaps(F.col("fixed"), m) | F.rlike(m["value"], F.lit(KEY))
-        return F.struct(F.lower(F.regexp_extract(before, CONTEXT, 1)).alias("context"), m["value"].alias("value"), m["start"].alias("start"), m["end"].alias("end"), seed.cast("int").alias("seed"))
+        before = F.lower(F.concat(F.when(m["start"] <= CONTEXT_CHARS, "\n").otherwise(""), before))
+        words = F.array(*[F.regexp_replace(F.regexp_extract(before, w, 1), r"\s+", " ") for w in WORDS])
+        signed = F.regexp_extract(before, CONTEXT, 1)
+        contexts = F.when(signed != "", F.array(signed)).otherwise(F.filter(words, lambda c: c != ""))
+        return F.struct(contexts.alias("contexts"), value.alias("value"), m["start"].alias("start"), m["end"].alias("end"), seed.cast("int").alias("seed"))
+
+    seeds = F.transform("fixed", lambda s: described(s, F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"]), F.lit(1)))
+    others = F.transform(F.filter(identifiers, lambda m: ~_overlaps(F.col("fixed"), m)), lambda m: described(m, m["value"], F.rlike(m["value"], F.lit(KEY))))
 
     read = (
         docs.select("doc_id", text.alias("text"))
         .select("doc_id", "text", F.xxhash64("text").alias("text_key"), fixed_forms(F.col("text")).alias("fixed"))
-        .select("doc_id", "text_key", "fixed", F.filter(F.transform(identifiers, described), lambda m: m["context"] != "").alias("identifiers"))
+        .select("doc_id", "text_key", "fixed", F.concat(seeds, others).alias("identifiers"))
     )
     read = stored(read, "personal-data")
     each = read.select("doc_id", "text_key", "fixed", F.explode("identifiers").alias("m")).select("doc_id", "text_key", "fixed", "m.*")
+    each = each.withColumn("context", F.explode("contexts")).drop("contexts")
     trusted = learn_patterns(each)
     new = each.join(trusted, "context").where(~_overlaps(F.col("fixed"), F.struct("start", "end")))
     span = F.struct(F.lit(KINDS.index("id")).alias("kind"), "start", "end")

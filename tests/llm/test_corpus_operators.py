@@ -218,6 +218,19 @@ def test_personal_data(spark):
     assert (clean[0], clean[4], clean[5], clean[13]) == ("[email][email]", "é😀 [email]", None, 'token = "[id]"')
 
 
+def test_every_fixed_form_teaches_its_contexts(spark):
+    # All names, addresses and numbers are made up for the test.
+    texts = [f"Email: {n}.doe@example.org" for n in ("jane", "john", "jo")] + ["Email: jane_doe_77"]
+    texts += [f"Phone: +1 (706) 555-313{i}" for i in range(3)] + ["Phone: 706-555-3138"]
+    texts += [f"my account is {n}" for n in ("4111 1111 1111 1111", "5500 0000 0000 0004", "3400 0000 0000 009")] + ["my account is 12345678"]
+    # Most of what follows these words is no personal data.
+    texts += [f"seen on 10.0.0.{i}" for i in range(3)] + [f"seen on 2024-01-1{i}" for i in range(9)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in pii.personal_data_report(table).collect()}
+    assert (found[3], found[7], found[11]) == ("id:7:18", "id:7:19", "id:14:22")
+    assert {found[i] for i in range(15, len(texts))} == {""}
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     for report in (sharding.shard_report, jaccard.near_duplicates, repeats.repeated_passages, licenses.license_report, pii.personal_data_report):
