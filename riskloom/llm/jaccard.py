@@ -5,9 +5,8 @@ The join is exact and uses relations between sets to skip work:
 * Equal sets are one set; its documents share whatever is found for it.
 * Every shingle is counted over the corpus. A set that shares too few of its shingles with any
   other set can have no link and leaves, which removes nearly all unrelated documents.
-* The rest are indexed by their rarest shingles. In an index list, sets stand in blocks by the
-  number of rarer shingles before the position, and blocks too far on to reach the similarity are
-  skipped.
+* The rest are indexed by their rarest shingles. Pairs of an index list that stand too far on in
+  their sets to reach the similarity are dropped before their shingles are compared.
 * In each list, the set with the most common content is compared first. Sets linked to the same
   such centre are known to be connected, so only pairs without a common centre remain.
 
@@ -196,7 +195,7 @@ def linked_sets(sets: DataFrame, least: Fraction) -> DataFrame:
     spokes = entries.alias("x").join(centre.alias("y"), "shingle").where("x.node <> y.node").where(reachable("x", "y"))
     near = stored(similar(spokes.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sets, least), "centres")
 
-    # Pairs that no common centre connects. Blocks of 4 positions: those beyond reach never meet.
+    # Pairs that no common centre connects.
     home = near.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("home"))
     known = entries.join(home, "node", "left").withColumn("home", F.coalesce("home", "node"))
     mixed = known.groupBy("shingle").agg(F.min("home").alias("low"), F.max("home").alias("high")).where("low <> high").select("shingle")
