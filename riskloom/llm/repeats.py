@@ -1,10 +1,10 @@
-"""Suffix-array dedup: find passages of fifty words or more that stand in several places.
+"""Repeated passages: find those of fifty words or more that stand in several places.
 
-A full suffix array would sort every position. Here a content rule keeps few: each passage is
-anchored at the smallest hash among its first words (a minimiser), which is the same wherever the
-passage stands. Suffixes at anchors are sorted, and those that equal no neighbour leave. The others
-are extended to the left and right: all fifty-word windows around them are compared, and windows
-found twice merge into passages.
+Every window of fifty words is hashed, and windows that several documents have merge into passages.
+A content rule says where windows meet: each is anchored at the smallest hash among its first words
+(a minimiser), which is the same wherever the window stands, and goes where the words from there on
+send it. Windows side by side mostly share an anchor and travel together; those around words that
+stand nowhere else leave without being compared.
 
 What a slice of documents repeats within itself is known before anything is shuffled; it sends
 one copy of it for the others to meet.
@@ -24,7 +24,7 @@ from riskloom.llm import words
 from riskloom.llm.runtime import prepare
 
 PASSAGE_WORDS = 50
-#: Words whose hashes choose an anchor, and words that two suffixes must share to be extended.
+#: First words of a window, whose hashes choose its anchor.
 ANCHOR_SPAN = 32
 SLICE_BYTES = (4 << 20) - 1
 
