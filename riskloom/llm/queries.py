@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import bpe, decontamination, jaccard, licenses, pii, quality, repeats, sharding, toxicity, vector_search
+from riskloom.llm import bpe, decontamination, divergence, jaccard, licenses, pii, quality, repeats, sharding, toxicity, vector_search, word_tokens
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,13 @@ def scan_document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
 def find_document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in every document."""
     return pii.personal_data_report(table(spark, base_dir, "documents"))
+
+
+def encode_document_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of every document's tokens, encoded through a table of distinct words, and of the text decoded from them."""
+    return word_tokens.word_token_report(table(spark, base_dir, "documents"), word_tokens.read_tokenizer())
+
+
+def audit_document_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the word use of each source lies from that of other sources and of its language."""
+    return divergence.audit_sources(table(spark, base_dir, "documents"))

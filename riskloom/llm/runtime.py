@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.session import ship_package, work_dir
 
@@ -25,3 +26,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def text_bytes(docs: DataFrame) -> int:
+    """UTF-8 bytes of all texts, from which jobs derive how many groups they deal their work into."""
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

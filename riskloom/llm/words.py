@@ -125,6 +125,14 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def exact_hashes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the whole strings that ``offsets`` cut from ``data``; case counts."""
+    powers, inverse = _powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
+    return mix((sums[offsets[1:]] - sums[offsets[:-1]]) * inverse[offsets[:-1]])
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Parts of ``batch`` with at most ``size`` bytes of text, or one row."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
