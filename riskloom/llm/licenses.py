@@ -144,7 +144,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     ``phrases`` has every place of ``PHRASES`` (label, first word from 0); ``detections`` what the
     rules find and don't suppress (label, sure, and characters start and end in the plain words).
-    A null or empty text has no words, and both are empty.
+    A null or empty text has no words, and both are empty. Columns with these names are replaced.
     """
     places = "array<struct<label:string,word:long>>"
     hits = "array<struct<start:int,end:int,priority:int,label:string,sure:double>>"

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +43,6 @@ def indicators(owner: np.ndarray, hashes: np.ndarray, n: int) -> Rows:
     return Rows((key & (FEATURES - 1)).astype(np.int32), np.bincount(key >> FEATURE_BITS, minlength=n))
 
 
-def joined(parts: list[Rows]) -> Rows:
-    return Rows(np.concatenate([p.at for p in parts]), np.concatenate([p.counts for p in parts]))
-
-
 @dataclass
 class Model:
     """Weight of each feature, of each extra input, a bias, and the curve's slope and offset."""
@@ -62,6 +59,8 @@ class Model:
         return np.bincount(rows.owner, self.weights[rows.at] * scale[rows.at], n) / length + extra @ self.extra + self.bias
 
     def chances(self, margins: np.ndarray) -> np.ndarray:
+        if self.offset == -np.inf:
+            return np.zeros(len(margins))
         return 1 / (1 + np.exp(-np.clip(self.slope * margins + self.offset, -30, 30)))
 
 
@@ -171,16 +170,15 @@ def labelled_sample(labels: DataFrame, columns: list[str], most: int = SAMPLE_RO
             match = match & (F.col(c) == v)
         chosen = usable.where(match).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
         parts.append(chosen.withColumn("weight", F.lit(n / min(n, most))))
-    if not parts:
-        raise ValueError("no usable labels")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.union(p)
-    return out
+    none = usable.where("false").withColumn("weight", F.lit(1.0))
+    return reduce(DataFrame.union, parts, none)
 
 
 def train(docs: DataFrame, labels: DataFrame, columns: list[str], features: Callable[[pa.Array], Rows], most: int = SAMPLE_ROWS) -> Chain:
-    """Fit a chain on a bounded sample of labelled documents, in one task that reads only these."""
+    """Fit a chain on a bounded sample of labelled documents, in one task that reads only these.
+
+    Without any labelled document, nothing gives a text a label: all chances are 0.
+    """
     chosen = labelled_sample(labels, columns, most)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +189,10 @@ def train(docs: DataFrame, labels: DataFrame, columns: list[str], features: Call
                 ids.append(part.column("doc_id").to_numpy())
                 y.append(np.stack([part.column(c).to_numpy() for c in columns], 1).astype(float))
                 weight.append(part.column("weight").to_numpy())
-        every, order = joined(rows), np.argsort(np.concatenate(ids), kind="stable")
+        if not ids:
+            return
+        every = Rows(np.concatenate([r.at for r in rows]), np.concatenate([r.counts for r in rows]))
+        order = np.argsort(np.concatenate(ids), kind="stable")
         ends = np.cumsum(every.counts)
         every = Rows(np.concatenate([every.at[ends[i] - every.counts[i] : ends[i]] for i in order]), every.counts[order])
         chain = fit_chain(every, np.concatenate(y)[order], np.concatenate(weight)[order])
@@ -202,6 +203,8 @@ def train(docs: DataFrame, labels: DataFrame, columns: list[str], features: Call
     # The sample is bounded by ``most``, so that it can go to every scan task.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
     found = texts.repartition(1).mapInArrow(run, "scale binary, weights binary, numbers array<double>").collect()
+    if not found:
+        return Chain([np.zeros(FEATURES)] * len(columns), [Model(np.zeros(FEATURES), np.zeros(i), 0.0, 1.0, -np.inf) for i in range(len(columns))])
     scales, models = [], []
     for r in found:
         *extra, bias, slope, offset = r.numbers
@@ -211,7 +214,7 @@ def train(docs: DataFrame, labels: DataFrame, columns: list[str], features: Call
 
 
 def scored(docs: DataFrame, chain: Chain, features: Callable[[pa.Array], Rows], names: list[str]) -> DataFrame:
-    """``docs`` with the chain's chances (double, 0 to 1) in the columns ``names``."""
+    """``docs`` with the chain's chances (double, 0 to 1) in the columns ``names``, which replace such of ``docs``."""
     to = docs.withColumns({c: F.lit(0.0) for c in names})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

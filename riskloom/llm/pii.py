@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.matches import MATCHES, matches
-from riskloom.llm.runtime import stored
+from riskloom.llm.runtime import brought_back, set_aside, stored
 
 #: Kinds in the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone", "id")
@@ -142,7 +142,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with the kind in brackets in place of all personal data in ``text``; rows and columns stay."""
     found = find_personal_data(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_key"])
-    found = found.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"]))).alias("_spans"))
+    found = found.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), F.array_sort(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"]))).alias("spans"))
     names = F.array(*[F.lit(f"[{k}]") for k in KINDS])
     text = F.col("text")
 
@@ -152,9 +152,10 @@ def redact(docs: DataFrame) -> DataFrame:
         return F.struct(F.greatest(span["end"], s["at"]).alias("at"), F.concat(s["text"], more).alias("text"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    new = F.aggregate("_spans", start, cut, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_key"))
-    return docs.join(found, same, "left").withColumn("text", F.when(F.col("_spans").isNotNull(), new).otherwise(text)).select(docs.columns)
+    new = F.aggregate("spans", start, cut, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.char_length(text))))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("key"))
+    cleaned = set_aside(docs).join(found, same, "left").withColumn("text", F.when(F.col("spans").isNotNull(), new).otherwise(text))
+    return cleaned.select(*brought_back(docs.columns))
 
 
 def personal_data_report(docs: DataFrame) -> DataFrame:

@@ -62,7 +62,10 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> Chain:
 
 
 def score_quality(docs: DataFrame, model: Chain) -> DataFrame:
-    """``docs`` with ``score``, the chance that a whole text is good. Null texts score as empty ones."""
+    """``docs`` with ``score``, the chance that a whole text is good. Null texts score as empty ones.
+
+    A column named score is replaced. Without labelled documents, all scores are 0.
+    """
     prepare(docs.sparkSession)
     return scored(docs, model, features, ["score"])
 

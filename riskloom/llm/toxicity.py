@@ -40,6 +40,7 @@ def score_toxicity(docs: DataFrame, chain: Chain, categories: tuple[str, ...] =
     """``docs`` with ``p_<category>`` for each category, and ``toxic``: the last one's chance is 0.5 or more.
 
     Whole texts are read. A null or empty text has no words and gets the chance of a text without evidence.
+    Columns with these names are replaced. Without labelled documents, all chances are 0.
     """
     prepare(docs.sparkSession)
     names = [f"p_{c}" for c in categories]

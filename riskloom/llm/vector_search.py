@@ -41,11 +41,12 @@ def nearest(vectors: DataFrame, queries: Column, k: int = TOP) -> DataFrame:
     ``vectors`` has vec_id and embedding. The score is the inner product of ``whole_numbers``; ties go
     to the smaller vec_id. Rows with a query's own vec_id don't count for it. Vectors without a
     vec_id, and such as ``whole_numbers`` makes null, take no part. Missing components of
-    shorter vectors count as 0.
+    shorter vectors count as 0. Of rows with one vec_id, the smallest vector counts.
     """
     spark = vectors.sparkSession
     prepare(spark)
-    usable = stored(vectors.select("vec_id", whole_numbers(F.col("embedding")).alias("v"), queries.alias("asks")).where("vec_id is not null and v is not null"), "vectors")
+    usable = vectors.select("vec_id", whole_numbers(F.col("embedding")).alias("v"), queries.alias("asks")).where("vec_id is not null and v is not null")
+    usable = stored(usable.groupBy("vec_id").agg(F.min("v").alias("v"), F.bool_or("asks").alias("asks")), "vectors")
     square = F.aggregate("v", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
     n, asking, width, longest = usable.agg(F.count("*"), F.count_if("asks"), F.max(F.size("v")), F.max(square)).first()
     if not n or not width:
