@@ -3,6 +3,9 @@
 Each stage takes the documents that the one before kept and returns documents with the same columns;
 the last one adds their tokens. ``run`` writes every stage's result below the session's shared
 checkpoint folder and reads it back, so that a stage starts from files and never repeats another.
+
+Documents need a doc_id and a text; all their other columns stay as they are, whatever their
+names. Stages read whole texts, however long, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -13,37 +16,55 @@ from pyspark.sql import functions as F
 from riskloom.llm import bpe, decontamination, jaccard, pii, toxicity
 from riskloom.llm.linear import held_out
 from riskloom.llm.queries import table
-from riskloom.llm.runtime import stored
+from riskloom.llm.runtime import brought_back, set_aside, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity chain doesn't reject."""
+    """Documents that the toxicity chain doesn't reject. Null and empty texts stay, and so do all without usable labels."""
     labels = toxicity.chain_labels(table(spark, sf_dir, "labels")).where(~held_out(F.col("doc_id")))
     chain = toxicity.train_toxicity(docs, labels)
-    return toxicity.score_toxicity(docs, chain).where("not toxic").select(docs.columns)
+    found = toxicity.score_toxicity(set_aside(docs), chain).where("not toxic or coalesce(text, '') = ''")
+    return found.select(*brought_back(docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest doc_id; rows without an id stay."""
-    groups = jaccard.near_duplicates(docs)
+    """Of each group of near-duplicates, the document with the smallest doc_id.
+
+    Of rows with one doc_id, one stays. Rows without an id stay, and so do null and empty texts.
+    """
+    groups = stored(jaccard.near_duplicates(docs), "groups")
     copies = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = stored(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    kept = docs.join(copies, "doc_id", "left_anti")
+    single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").union(single).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a phrase of the benchmark."""
-    found = decontamination.find_contamination(docs, table(spark, sf_dir, "benchmark"))
-    return found.where(F.size("spans") == 0).select(docs.columns)
+    """Documents without a phrase of the benchmark. Null and empty texts hold none."""
+    found = decontamination.find_contamination(set_aside(docs), table(spark, sf_dir, "benchmark"))
+    found = found.where(F.size("spans") == 0)
+    return found.select(*brought_back(docs.columns))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with the kind of any personal data in its place and n_chars to match."""
-    return pii.redact(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """All documents, with the kind of any personal data in its place; n_chars, if there, is made to match."""
+    clean = pii.redact(docs)
+    if "n_chars" in docs.columns:
+        clean = clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return clean
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents with their token ids."""
-    return bpe.encode_texts(docs, bpe.read_vocabulary())
+    """All documents with their token ids in a new last column: ids, or ids_ where documents have such a column.
+
+    Null and empty texts have no tokens.
+    """
+    name = "ids"
+    while name in docs.columns:
+        name += "_"
+    found = bpe.encode_texts(set_aside(docs), bpe.read_vocabulary())
+    return found.select(*brought_back(docs.columns), F.col("ids").alias(name))
 
 
 STAGES = [
