@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Regex
 from tokenizers.pre_tokenizers import Split
 
@@ -73,3 +74,21 @@ def split(texts: pa.Array, whole: re.Pattern[bytes] | None = None) -> tuple[pa.A
     where = np.append(begins[at], len(data))
     pieces = pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(where.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data)))
     return pieces, np.searchsorted(where[:-1], offsets)
+
+
+def joined(at: np.ndarray, codes: list[bytes], first: np.ndarray) -> pa.ListArray:
+    """Ids of texts whose pieces are numbered ``at``: ``codes`` has each number's ids as int32 bytes."""
+    counts = np.array([len(c) // 4 for c in codes], np.int64)
+    table = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(np.frombuffer(b"".join(codes), "<i4")))
+    ends = np.append(0, np.cumsum(counts[at]))
+    return pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), table.take(pa.array(at)).flatten())
+
+
+def looked_up(ids: pa.ListArray, pieces: pa.BinaryArray) -> pa.LargeBinaryArray:
+    """The joined pieces of each list of ids; nulls and ids without a piece stand for nothing."""
+    flat, ends = ids.flatten(), np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()))
+    flat = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(pieces))), flat, None)
+    found = pc.fill_null(pieces.take(flat), b"")
+    stops = np.append(0, np.cumsum(pc.binary_length(found).to_numpy(), dtype=np.int64))
+    whole = pc.binary_join(pa.LargeListArray.from_arrays([0, len(found)], found), b"").buffers()[-1]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(stops[ends]), whole or pa.py_buffer(b"")])

@@ -18,7 +18,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -31,9 +30,11 @@ from riskloom.llm.runtime import prepare, text_bytes
 
 SLICE_BYTES = 4 << 20
 #: Bytes of text for each bucket of the word table.
-BUCKET_BYTES = 32 << 20
-#: Words whose ids a worker holds before it starts anew.
-HELD_WORDS = 1_000_000
+BUCKET_BYTES = 16 << 20
+#: Words whose ids a task holds before it starts anew.
+HELD_WORDS = 500_000
+#: Words given to the tokenizer at once.
+STEP_WORDS = 2000
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -58,16 +59,17 @@ class WordEncoder:
         self.tokenizer.no_padding()
         added = sorted((t["content"].encode() for t in settings["added_tokens"]), key=len, reverse=True)
         self.added = re.compile(b"|".join(map(re.escape, added))) if added else None
-        self.known: dict[str, bytes] = {}
 
-    def ids(self, found: list[str]) -> list[bytes]:
-        """Each word's ids, as int32 bytes."""
-        if len(self.known) > HELD_WORDS:
-            self.known.clear()
-        new = [w for w in found if w not in self.known]
-        for word, code in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(code.ids, "<i4").tobytes()
-        return [self.known[w] for w in found]
+    def ids(self, found: list[str], known: dict[str, bytes]) -> list[bytes]:
+        """Each word's ids, as int32 bytes; ``known`` has those of earlier words and gets the new ones."""
+        if len(known) > HELD_WORDS:
+            known.clear()
+        new = [w for w in found if w not in known]
+        for start in range(0, len(new), STEP_WORDS):
+            step = new[start : start + STEP_WORDS]
+            for word, code in zip(step, self.tokenizer.encode_batch(step, add_special_tokens=False), strict=True):
+                known[word] = np.array(code.ids, "<i4").tobytes()
+        return [known[w] for w in found]
 
     @property
     def pieces(self) -> pa.Array:
@@ -150,12 +152,13 @@ def encoded_words(found: DataFrame, data: str, buckets: int) -> DataFrame:
     """The rows of ``distinct_words`` with their words' ids. A bucket's words meet in one task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, bytes] = {}
         for batch in batches:
             counts, ids = [], []
             for lengths, text in zip(batch["lengths"].to_pylist(), batch["words"].to_pylist(), strict=True):
                 stops = np.append(0, np.cumsum(_unpacked(lengths))).astype(np.int64)
                 own = pa.LargeStringArray.from_buffers(len(stops) - 1, pa.py_buffer(stops), pa.py_buffer(zstandard.decompress(text)))
-                codes = encoder(data).ids(own.to_pylist())
+                codes = encoder(data).ids(own.to_pylist(), known)
                 counts.append(_packed(np.array([len(c) // 4 for c in codes])))
                 ids.append(_packed(np.frombuffer(b"".join(codes), "<i4")))
             yield pa.RecordBatch.from_arrays([batch["slice"], batch["numbers"], pa.array(counts, pa.binary()), pa.array(ids, pa.binary())], ["slice", "numbers", "counts", "ids"])
@@ -167,16 +170,15 @@ def _joined(texts: pa.Table, coded: pa.Table) -> pa.Table:
     """Ids of the documents of one slice, from its positions and its words' ids."""
     first, at = _unpacked(texts["first"][0].as_py()), _unpacked(texts["at"][0].as_py())
     numbers = [np.cumsum(_unpacked(x), dtype=np.uint32) for x in coded["numbers"].to_pylist()]
-    number = np.concatenate([*numbers, np.zeros(0, np.uint32)]).astype(np.int64)
+    number = np.concatenate([*numbers, np.zeros(0, np.uint32)])
     if len(number) != texts["n"][0].as_py():
         raise RuntimeError("the documents changed between two passes; store them before encoding")
-    counts = np.concatenate([*map(_unpacked, coded["counts"].to_pylist()), np.zeros(0, np.uint32)]).astype(np.int64)
-    ids = np.concatenate([*map(_unpacked, coded["ids"].to_pylist()), np.zeros(0, np.uint32)]).astype(np.int32)
-    table = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids))
-    where = np.argsort(number)
-    every = table.take(pa.array(where[at]))
-    ends = np.append(0, np.cumsum(counts[where][at]))
-    return pa.table({"doc_id": texts["doc_ids"].combine_chunks().flatten(), "ids": pa.ListArray.from_arrays(pa.array(ends[first], pa.int32()), every.flatten())})
+    codes: list[bytes] = [b""] * len(number)
+    for own, counts, ids in zip(numbers, coded["counts"].to_pylist(), coded["ids"].to_pylist(), strict=True):
+        data, ends = _unpacked(ids).tobytes(), np.cumsum(_unpacked(counts), dtype=np.int64) * 4
+        for i, a, b in zip(own.tolist(), [0, *ends.tolist()], ends.tolist(), strict=False):
+            codes[i] = data[a:b]
+    return pa.table({"doc_id": texts["doc_ids"].combine_chunks().flatten(), "ids": word_split.joined(at, codes, first)})
 
 
 def encode_texts(docs: DataFrame, data: str) -> DataFrame:
@@ -207,16 +209,12 @@ def decode_ids(encoded: DataFrame, data: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = encoder(data).pieces
         for batch in batches:
-            ids = batch["ids"].fill_null([])
-            at, flat = ids.offsets.to_numpy().astype(np.int64), ids.flatten()
-            flat = flat.to_numpy(zero_copy_only=False) if not flat.null_count else flat.fill_null(-1).to_numpy()
-            known = (flat >= 0) & (flat < len(pieces))
-            found = pieces.take(pa.array(np.where(known, flat, 0))).fill_null(b"")
-            ends = np.append(0, np.cumsum(np.where(known, pc.binary_length(found).to_numpy(), 0)))
-            raw = pc.binary_join(pa.ListArray.from_arrays([0, int(known.sum())], found.filter(pa.array(known))), b"")[0].as_py()
-            stops = ends[at - at[0]]
-            texts = [raw[a:b].decode("utf-8", "replace") for a, b in zip(stops[:-1].tolist(), stops[1:].tolist(), strict=True)]
-            yield batch.set_column(batch.schema.get_field_index("decoded"), "decoded", pa.array(texts, pa.string()))
+            found = word_split.looked_up(batch["ids"], pieces)
+            try:
+                text = found.cast(pa.large_string())
+            except pa.ArrowInvalid:
+                text = pa.array([x.decode("utf-8", "replace") for x in found.to_pylist()], pa.large_string())
+            yield batch.set_column(batch.schema.get_field_index("decoded"), "decoded", text.cast(pa.string()))
 
     return to.mapInArrow(run, to.schema)
 
