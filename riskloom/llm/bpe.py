@@ -11,39 +11,36 @@ from __future__ import annotations
 import base64
 import os
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm import word_split, words
 from riskloom.llm.runtime import prepare
 
-#: Pieces of text that are encoded separately.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces and token pairs that a worker remembers before it starts anew.
 REMEMBERED = 300_000
 #: Bytes of a piece's beginning whose last tokens are remembered for other pieces that begin alike.
 HEAD_BYTES = 6
-#: Rows converted at a time, so that few texts stand in memory as Python objects.
-STEP_ROWS = 100
 
 
 class Vocabulary:
     """Tokens by rank, from lines of a base64 token and its rank."""
 
-    def __init__(self, data: bytes, pattern: str = PATTERN):
+    def __init__(self, data: bytes):
         lines = (line.split() for line in data.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.pieces = regex.compile(pattern)
         self.halves: dict[bytes, tuple[bytes, bytes]] = {}
         self.after: defaultdict[bytes, dict[bytes, bool]] = defaultdict(dict)
         self.n_pairs = 0
+        self.table: pa.Array | None = None
         self.heads: dict[bytes, list[bytes]] = {}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
     def half(self, token: bytes) -> tuple[bytes, bytes]:
         """The two tokens whose merge makes ``token``."""
@@ -112,19 +109,24 @@ class Vocabulary:
             end -= len(token)
         return ids[::-1]
 
-    def encode(self, text: str) -> list[int]:
-        known, ids = self.known, []
-        for piece in self.pieces.findall(text):
-            found = known.get(piece)
-            if found is None:
-                if len(known) > REMEMBERED:
-                    known.clear()
-                found = known[piece] = tuple(self.encode_piece(piece.encode()))
-            ids += found
-        return ids
-
-    def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of whole texts. Each different piece is looked up once for all texts."""
+        found, first = word_split.split(texts)
+        coded, known = found.dictionary_encode(), self.known
+        if len(known) > REMEMBERED:
+            known.clear()
+        codes = []
+        for piece in coded.dictionary.to_pylist():
+            code = known.get(piece)
+            if code is None:
+                code = known[piece] = np.array(self.encode_piece(piece.encode()), "<i4").tobytes()
+            codes.append(code)
+        return word_split.joined(coded.indices.to_numpy(), codes, first)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        if self.table is None:
+            self.table = pa.array([self.tokens.get(i) for i in range(max(self.tokens) + 1)], pa.binary())
+        return word_split.looked_up(ids, self.table).cast(pa.binary())
 
 
 @lru_cache(maxsize=2)
@@ -138,29 +140,35 @@ def read_vocabulary(path: str | None = None) -> bytes:
         return f.read()
 
 
-def _mapped(column: str, new: str, kind: pa.DataType, convert: Callable[[Vocabulary], Callable], data: bytes) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one = convert(vocabulary(data))
-        for batch in batches:
-            for start in range(0, batch.num_rows, STEP_ROWS):
-                part = batch.slice(start, STEP_ROWS)
-                yield part.set_column(part.schema.get_field_index(new), new, pa.array([one(x) for x in part.column(column).to_pylist()], kind))
-
-    return run
-
-
 def encode_texts(docs: DataFrame, data: bytes) -> DataFrame:
-    """``docs`` with ``ids``, the tokens of the whole ``text``; null and empty texts have none."""
+    """``docs`` with ``ids``, the tokens of the whole ``text``; null and empty texts have none.
+
+    A column named ids is replaced.
+    """
     prepare(docs.sparkSession)
     to = docs.withColumn("ids", F.array().cast("array<int>"))
-    return to.mapInArrow(_mapped("text", "ids", pa.list_(pa.int32()), lambda v: lambda text: v.encode(text or ""), data), to.schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in words.slices(batch):
+                yield part.set_column(part.schema.get_field_index("ids"), "ids", vocabulary(data).encode(part.column("text")))
+
+    return to.mapInArrow(run, to.schema)
 
 
 def decode_ids(encoded: DataFrame, data: bytes) -> DataFrame:
-    """``encoded`` with ``decoded``, the bytes that ``ids`` stand for; null ids stand for none."""
+    """``encoded`` with ``decoded``, the bytes that ``ids`` stand for; null ids stand for none.
+
+    A column named decoded is replaced.
+    """
     prepare(encoded.sparkSession)
     to = encoded.withColumn("decoded", F.lit(b""))
-    return to.mapInArrow(_mapped("ids", "decoded", pa.binary(), lambda v: lambda ids: v.decode(ids or []), data), to.schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.set_column(batch.schema.get_field_index("decoded"), "decoded", vocabulary(data).decode(batch.column("ids")))
+
+    return to.mapInArrow(run, to.schema)
 
 
 def token_report(docs: DataFrame, data: bytes) -> DataFrame:

@@ -118,13 +118,22 @@ def test_vector_search_matches_brute_force(spark):
     assert {tuple(r) for r in vector_search.nearest(table, F.col("vec_id") % 100 == 0).collect()} == expected
 
 
+#: Pieces of text that byte-level BPE encodes separately.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 def test_tokens_match_the_tokenizer_library_and_decode_to_the_text(docs):
     data = bpe.read_vocabulary()
     vocabulary = bpe.vocabulary(data)
-    library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    library = tiktoken.Encoding("own", pat_str=PIECES, mergeable_ranks=vocabulary.ranks, special_tokens={})
     for r in bpe.decode_ids(bpe.encode_texts(docs, data), data).collect():
         assert r.ids == library.encode_ordinary(r.text or "")
         assert bytes(r.decoded) == (r.text or "").encode()
+    report = {r.doc_id: r for r in bpe.token_report(docs, data).collect()}
+    for r in docs.collect():
+        ids = library.encode_ordinary(r.text or "")
+        digests = [hashlib.sha256(x).hexdigest() for x in (" ".join(map(str, ids)).encode(), (r.text or "").encode())]
+        assert [report[r.doc_id].n_tokens, report[r.doc_id].ids_sha256, report[r.doc_id].decoded_sha256] == [len(ids), *digests]
     first = vocabulary.last_tokens(b" encod")
     assert vocabulary.last_tokens(b" encoding", first) == vocabulary.last_tokens(b" encoding")
 
