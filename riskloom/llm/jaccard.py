@@ -26,12 +26,18 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import words
 from riskloom.llm.components import smallest_reachable
-from riskloom.llm.runtime import prepare, stored
+from riskloom.llm.runtime import prepare, stored, text_bytes
 
 SHINGLE_WORDS = 5
 SIMILARITY = Fraction(4, 5)
 KEY_BYTES = 16
+#: Bytes of each shingle's hash that are shuffled. Of two compared sets with a thousand shingles each, two
+#: different ones are taken for the same about once in 300 million pairs.
+HASH_BYTES = 6
 SLICE_BYTES = (4 << 20) - 1
+#: Bytes of text whose shingles are counted in one bucket. Each set names itself in every bucket
+#: that it reaches, so that small ones cost more than they hold.
+BUCKET_BYTES = 32 << 20
 #: Sets that hold a shingle are counted up to here. A slice of documents that alone has as many
 #: sends one of them to be counted, and the others past the count.
 COMMON = 32
@@ -66,13 +72,14 @@ def _dealt(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     """All shingles of all sets, packed by bucket of their hash: one row per bucket and slice."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task sends each set once, however many copies it reads.
+        known: set[bytes | None] = {None}
         for batch in batches:
             for _, hashes, sizes, keys in _sets(batch, size):
-                # Copies within the slice count once.
-                known: dict[bytes, int] = {}
-                use = np.array([k is not None and known.setdefault(k, i) == i for i, k in enumerate(keys)])
+                use = np.array([k not in known and not known.add(k) for k in keys])
                 rows, own = [i for i, u in enumerate(use) if u], np.repeat(use, sizes)
-                hashes, owner = hashes[own], np.repeat(np.arange(len(rows), dtype=np.int32), sizes[use])
+                hashes = hashes[own] >> np.uint64(64 - 8 * HASH_BYTES)
+                owner = np.repeat(np.arange(len(rows), dtype=np.int32), sizes[use])
                 _, first, at, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
                 often = np.where(times[at] >= COMMON, PAST, 1).astype(np.int8)
                 often[first[times >= COMMON]] = COMMON
@@ -97,7 +104,8 @@ def _packed(hashes: np.ndarray, owner: np.ndarray, bucket: np.ndarray, keys: lis
     out: list[tuple] = []
     for a, b in zip(begins.tolist(), [*begins[1:].tolist(), len(bucket)], strict=False):
         sets, counts = np.unique(owner[a:b], return_counts=True)
-        out.append((int(bucket[a]), hashes[a:b].tobytes(), counts.astype(np.int32).tobytes(), table[sets].tobytes(), sizes[sets].astype(np.int32).tobytes(), often[a:b].tobytes()))
+        short = np.ascontiguousarray(hashes[a:b].view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
+        out.append((int(bucket[a]), short.tobytes(), counts.astype(np.int32).tobytes(), table[sets].tobytes(), sizes[sets].astype(np.int32).tobytes(), often[a:b].tobytes()))
     columns = list(zip(*out, strict=True)) or [()] * 6
     kinds = [pa.int32(), *[pa.binary()] * 5]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["bucket", "hashes", "counts", "keys", "sizes", "often"])
@@ -112,7 +120,9 @@ def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     keys, number = np.unique(column("keys", "<u8").reshape(-1, 2), axis=0, return_inverse=True)
     sizes = np.zeros(len(keys), np.int32)
     sizes[number] = column("sizes", "<i4")
-    return column("hashes", "<u8"), np.repeat(number, column("counts", "<i4")), keys, sizes, column("often", "<i1")
+    hashes = np.zeros((len(column("often", "<i1")), 8), np.uint8)
+    hashes[:, :HASH_BYTES] = column("hashes", "u1").reshape(-1, HASH_BYTES)
+    return hashes.view("<u8").reshape(-1), np.repeat(number, column("counts", "<i4")), keys, sizes, column("often", "<i1")
 
 
 def _distinct(hashes: np.ndarray, owner: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -167,7 +177,7 @@ def _remaining(least: Fraction):
 
 def candidate_sets(docs: DataFrame, size: int, least: Fraction) -> DataFrame:
     """Distinct shingle sets that may have a link: key, n (shingles), shared (those in other sets too)."""
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 1 + text_bytes(docs) // BUCKET_BYTES
     counted = _dealt(docs, size, buckets).groupBy("bucket").applyInArrow(_count(buckets), _PACKED)
     return counted.groupBy("bucket").applyInArrow(_remaining(least), "key binary, n int, shared array<long>")
 
