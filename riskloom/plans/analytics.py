@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import features as feat
-from riskloom.operators import lookup, portfolio, quality, reports, risk_review
+from riskloom.operators import allocation, garch, lookup, portfolio, quality, reports, risk_review
 from riskloom.operators import returns as ret
 from riskloom.session import configure
 from riskloom.sources.tables import tables
@@ -255,3 +255,15 @@ def ticker_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def bar_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return quality.bar_gaps(t.daily_prices, t.tickers)
+
+
+# Allocation and volatility models
+
+def minimum_variance_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return allocation.minimum_variance_weights(t.portfolio_holdings, t.tickers, t.daily_prices)
+
+
+def garch_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return garch.garch_volatility(t.daily_prices, t.tickers)
