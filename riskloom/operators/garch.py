@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from riskloom.models import garch
 from riskloom.operators.returns import priced_bars, symbol_aligned_returns
+from riskloom.session import spread
 
 LEAST_RETURNS = 100
 _FITTED = ["omega", "alpha", "beta", "log_likelihood", "next_volatility"]
@@ -26,4 +27,4 @@ def garch_volatility(daily_prices: DataFrame, tickers: DataFrame) -> DataFrame:
     A symbol whose returns are all equal has nulls. A series is bounded by the span of trading days.
     """
     series = symbol_aligned_returns(priced_bars(daily_prices, tickers)).select("symbol", "price_date", "log_return")
-    return series.groupBy("symbol").applyInArrow(_fitted, "symbol string, n_returns long, " + ", ".join(f"{c} double" for c in _FITTED))
+    return spread(series, "symbol").groupBy("symbol").applyInArrow(_fitted, "symbol string, n_returns long, " + ", ".join(f"{c} double" for c in _FITTED))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import features as feat
 from riskloom.operators import allocation, garch, lookup, portfolio, quality, reports, risk_review
+from riskloom.operators import var_confidence as bounds
 from riskloom.operators import returns as ret
 from riskloom.session import configure
 from riskloom.sources.tables import tables
@@ -267,3 +268,8 @@ def minimum_variance_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 def garch_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return garch.garch_volatility(t.daily_prices, t.tickers)
+
+
+def var_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return bounds.var_confidence(t.portfolio_holdings, t.tickers, t.daily_prices)

@@ -115,17 +115,18 @@ def load_incremental(
     """Merge only files not merged yet; the first run starts from the stored tables.
 
     The set of merged paths lives in the snapshot next to the history it produced. Without
-    a snapshot, ``merged_paths`` names files the stored tables already reflect; their lines are read
-    once more to tell which of them are newer than the pending ones. With nothing pending, the current
-    version stays.
+    a snapshot, ``merged_paths`` names files the stored tables already reflect; their lines only tell which
+    stored values are newer than the pending files, and add or change no bar. With nothing pending, the
+    current version stays.
     """
     current = snapshots.latest_version(spark, root)
     if current is None:
         rows = [(p, None) for p in dict.fromkeys(merged_paths or [])]
         done = spark.createDataFrame(rows, PATHS)
         merged = bar_files.join(done.select("path"), "path", "left_semi")
-        merged = ingest.loadable(clean_bars(merged)).join(tickers.select("symbol"), "symbol", "left_semi")
-        base = ingest.stored_states(daily_prices, tickers).unionByName(ingest.landed_states(merged))
+        newest = clean_bars(merged).groupBy(*ingest.KEY).agg(F.max(ingest.landed_order()).alias("landed"))
+        base = ingest.stored_states(daily_prices, tickers).join(newest, ingest.KEY, "left")
+        base = base.withColumn("last_ord", F.coalesce("landed", "last_ord")).drop("landed")
         unknown = unknown_ticker_rows(daily_prices, tickers)
         tick = tickers
     else:

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -80,6 +80,14 @@ def local_path(path: str) -> str | None:
     return path if os.path.isabs(path) else os.path.abspath(path)
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` dealt out by ``keys`` for work that is heavy for its few rows, such as fitting a model to each group.
+
+    Adaptive execution would otherwise join small partitions, and fit all models in one task.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 _SHIPPED: set[str] = set()
 
 
