@@ -109,6 +109,13 @@ class Vocabulary:
             end -= len(token)
         return ids[::-1]
 
+    def forget(self) -> None:
+        """Free what was remembered, so that a worker that stays alive leaves its memory to other jobs."""
+        for table in (self.known, self.heads, self.after):
+            table.clear()
+        self.n_pairs = 0
+        pa.default_memory_pool().release_unused()
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Ids of whole texts. Each different piece is looked up once for all texts."""
         found, first = word_split.split(texts)
@@ -152,6 +159,7 @@ def encode_texts(docs: DataFrame, data: bytes) -> DataFrame:
         for batch in batches:
             for part in words.slices(batch):
                 yield part.set_column(part.schema.get_field_index("ids"), "ids", vocabulary(data).encode(part.column("text")))
+        vocabulary(data).forget()
 
     return to.mapInArrow(run, to.schema)
 

@@ -27,11 +27,13 @@ SHORT, LONG = "stmd", ("re", "ve", "ll")
 def _classes() -> np.ndarray:
     """The class of every code point: letter, number, white space or other (0)."""
     found = np.zeros(0x110000, np.uint8)
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
-        # The tokenizers' own tables, as others know newer or older characters.
-        runs = Split(Regex(f"{pattern}+"), "removed", invert=True).pre_tokenize_str(every)
-        found[[ord(c) for run, _ in runs for c in run]] = kind
+    # Later planes have neither letters, digits nor white space. Small parts keep the memory low.
+    for first in range(0, 0x40000, 0x2000):
+        part = "".join(chr(c) for c in range(first, first + 0x2000) if not 0xD800 <= c < 0xE000)
+        for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
+            # The tokenizers' own tables, as others know newer or older characters.
+            runs = Split(Regex(f"{pattern}+"), "removed", invert=True).pre_tokenize_str(part) if part else []
+            found[[ord(c) for run, _ in runs for c in run]] = kind
     return found
 
 
