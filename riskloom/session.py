@@ -83,9 +83,10 @@ def local_path(path: str) -> str | None:
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """``df`` dealt out by ``keys`` for work that is heavy for its few rows, such as fitting a model to each group.
 
-    Adaptive execution would otherwise join small partitions, and fit all models in one task.
+    Adaptive execution would otherwise join small partitions, and fit all models in one task. There are more
+    partitions than usual, so that few groups seldom share one.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 _SHIPPED: set[str] = set()
