@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.models.min_variance import least_variance_weights
@@ -18,6 +18,7 @@ from riskloom.operators.returns import own_lag_returns, priced_bars
 
 #: Blocks of dates whose products are summed apart.
 DATE_BLOCKS = 16
+_RESULTS = ["min_variance_return", "equal_return", "min_variance_vol", "equal_vol"]
 
 
 def return_vectors(holdings: DataFrame, tickers: DataFrame, daily_prices: DataFrame) -> DataFrame:
@@ -85,3 +86,64 @@ def minimum_variance_weights(holdings: DataFrame, tickers: DataFrame, daily_pric
     )
     names = tickers.select(F.col("id").alias("ticker_id"), "symbol")
     return weights.join(names, "ticker_id").select("portfolio_id", "symbol", "weight", "n_dates", "volatility")
+
+
+def _tested_months(table: pa.Table, history: int) -> pa.Table:
+    """Both weightings' results in the months of one block, from the block's dates and those before it."""
+    table = table.sort_by("position")
+    position, first = table["position"].to_numpy(), table["month_position"].to_numpy()
+    x = np.array(table["log_returns"].to_pylist())
+    # A block also holds dates that serve only as history; their months are tested in other blocks.
+    months = np.unique(first[(first >= history) & (first // history == table["block"][0].as_py())])
+    rows = []
+    for start in months.tolist():
+        past = x[(position >= start - history) & (position < start)]
+        weights = least_variance_weights(np.atleast_2d(np.cov(past.T)))
+        held = x[first == start]
+        daily = {"min_variance": held @ weights, "equal": held.mean(1)}
+        rows.append({
+            "portfolio_id": table["portfolio_id"][0].as_py(),
+            "month": table["price_date"][int(np.searchsorted(position, start))].as_py().replace(day=1),
+            "n_dates": len(held),
+            "weights": weights.tolist(),
+            **{f"{k}_return": float(r.sum()) for k, r in daily.items()},
+            **{f"{k}_vol": float(r.std(ddof=1)) if len(r) > 1 else None for k, r in daily.items()},
+        })
+    return pa.Table.from_pylist(rows, pa.schema([
+        ("portfolio_id", pa.int64()), ("month", pa.date32()), ("n_dates", pa.int64()), ("weights", pa.list_(pa.float64())),
+        *[(c, pa.float64()) for c in _RESULTS],
+    ]))
+
+
+def weighting_backtest(holdings: DataFrame, tickers: DataFrame, daily_prices: DataFrame, history: int = 250) -> DataFrame:
+    """Monthly results of minimum-variance weights and of equal weights, side by side.
+
+    Weights come from the last ``history`` complete dates before a month and stay the same throughout it.
+    Months without a complete date, or with too few before them, have no rows; a volatility of one date is null.
+
+    A portfolio's dates are dealt into blocks of ``history`` positions, and each date also goes to the next block,
+    whose months may need it. So no task's work grows with the length of the history.
+    """
+    by_date = Window.partitionBy("portfolio_id").orderBy("price_date")
+    month = Window.partitionBy("portfolio_id", F.trunc("price_date", "month"))
+    placed = (
+        return_vectors(holdings, tickers, daily_prices)
+        .withColumn("position", F.row_number().over(by_date) - 1)
+        .withColumn("month_position", F.min("position").over(month))
+    )
+    own = F.floor(F.col("position") / history)
+    blocks = F.array_distinct(F.array(F.floor(F.col("month_position") / history), own, own + 1))
+    tested = (
+        placed.select("portfolio_id", "price_date", "log_returns", "position", "month_position", F.explode(blocks).alias("block"))
+        .groupBy("portfolio_id", "block")
+        .applyInArrow(
+            lambda table: _tested_months(table, history),
+            "portfolio_id long, month date, n_dates long, weights array<double>, " + ", ".join(f"{c} double" for c in _RESULTS),
+        )
+    )
+    once = holdings.select("portfolio_id", "ticker_id").distinct().withColumn("weight", F.lit(1))
+    held = portfolio.valid_holdings(once, tickers, daily_prices)
+    symbols = held.groupBy("portfolio_id").agg(F.array_sort(F.collect_list(F.struct("ticker_id", "symbol"))).alias("held"))
+    return tested.join(symbols, "portfolio_id").select(
+        "portfolio_id", "month", "n_dates", F.map_from_arrays("held.symbol", "weights").alias("weights"), *_RESULTS
+    )

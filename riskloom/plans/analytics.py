@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import features as feat
-from riskloom.operators import allocation, garch, lookup, portfolio, quality, reports, risk_review
+from riskloom.operators import allocation, garch, lookup, portfolio, quality, regimes, reports, risk_review
 from riskloom.operators import var_confidence as bounds
 from riskloom.operators import returns as ret
 from riskloom.session import configure
@@ -270,6 +270,16 @@ def garch_volatility(spark: SparkSession, base_dir: str) -> DataFrame:
     return garch.garch_volatility(t.daily_prices, t.tickers)
 
 
+def weighting_backtest(spark: SparkSession, base_dir: str, history: int = 250) -> DataFrame:
+    t = _t(spark, base_dir)
+    return allocation.weighting_backtest(t.portfolio_holdings, t.tickers, t.daily_prices, history)
+
+
+def volatility_regimes(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return regimes.volatility_regimes(t.daily_prices, t.tickers)
+
+
 def var_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return bounds.var_confidence(t.portfolio_holdings, t.tickers, t.daily_prices)
