@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import features as feat
 from riskloom.operators import allocation, garch, lookup, portfolio, quality, regimes, reports, risk_review
+from riskloom.operators import correlation_tree as tree
 from riskloom.operators import similar_windows as similar
 from riskloom.operators import var_confidence as bounds
 from riskloom.operators import returns as ret
@@ -286,6 +287,11 @@ def similar_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     return similar.similar_windows(t.daily_prices, t.tickers)
 
 
+def correlation_tree(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = _t(spark, base_dir)
+    return tree.correlation_tree(t.daily_prices, t.tickers)
+
+
 def var_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
     t = _t(spark, base_dir)
     return bounds.var_confidence(t.portfolio_holdings, t.tickers, t.daily_prices)
