@@ -41,10 +41,6 @@ def log_ratio(num: Column, den: Column) -> Column:
     return F.when(ok, F.log(num.cast("double") / den.cast("double")))
 
 
-def null_if_nan(c: Column) -> Column:
-    return F.when(~F.isnan(c), c)
-
-
 def file_stem(path: Column) -> Column:
     """The file name of a path without its '.csv' suffix, exactly as written."""
     name = F.regexp_extract(path, r"([^/]*)$", 1)
