@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.columns import file_stem
+from riskloom.functions.runs import runs
 from riskloom.operators import ingest
 from riskloom.operators.lookup import prices_with_symbol
 from riskloom.sources.landing import MAX_SYMBOL_LENGTH, clean_bars
@@ -44,21 +45,18 @@ def file_bars(bar_files: DataFrame, tickers: DataFrame, daily_prices: DataFrame)
 
 
 def _factors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each file's factor, from those of its symbol's newer files; files arrive by symbol, newest first."""
+    """Each file's factor, from those of its symbol's newer files; shared dates arrive by symbol, newest file first.
+
+    Files without shared dates don't arrive: their factor is 1.
+    """
     current, known = None, {}
-    for batch in batches:
-        symbols, ages, factors = batch["symbol"].to_pylist(), batch["age"].to_pylist(), []
-        for i, (symbol, age) in enumerate(zip(symbols, ages, strict=True)):
-            if symbol != current:
-                current, known = symbol, {}
-            shared = batch["shared"][i].values
-            factor = 1.0
-            if len(shared):
-                newer, place = np.unique(shared.field("newer").to_numpy(), return_inverse=True)
-                factor = float(np.median(np.array([known[a] for a in newer.tolist()])[place] * shared.field("ratio").to_numpy()))
-            known[age] = factor
-            factors.append(factor)
-        yield pa.RecordBatch.from_pydict({"symbol": batch["symbol"], "age": batch["age"], "factor": pa.array(factors, pa.float64())})
+    for file in runs(batches, "symbol", "age"):
+        symbol, age = file["symbol"][0].as_py(), file["age"][0].as_py()
+        if symbol != current:
+            current, known = symbol, {}
+        newer, place = np.unique(file["newer"].to_numpy(), return_inverse=True)
+        known[age] = float(np.median(np.array([known.get(a, 1.0) for a in newer.tolist()])[place] * file["ratio"].to_numpy()))
+        yield pa.RecordBatch.from_pydict({"symbol": [symbol], "age": pa.array([age], pa.int32()), "factor": [known[age]]})
 
 
 def rescaled_history(bars: DataFrame) -> DataFrame:
@@ -70,14 +68,13 @@ def rescaled_history(bars: DataFrame) -> DataFrame:
     newest = Window.partitionBy("symbol", "price_date").orderBy("age")
     placed = bars.withColumns({"newer": F.first("age").over(newest), "newer_close": F.first("close").over(newest)})
     both = (F.col("age") > F.col("newer")) & (F.col("close") > 0) & (F.col("newer_close") > 0)
-    ratio = F.when(both, F.struct("newer", (F.col("newer_close") / F.col("close")).alias("ratio")))
+    # One row for each shared date: a file's dates come together only in the task that needs them.
     factors = (
-        placed.groupBy("symbol", "age")
-        .agg(F.collect_list(ratio).alias("shared"))
+        placed.where(both)
+        .select("symbol", "age", "newer", (F.col("newer_close") / F.col("close")).alias("ratio"))
         .repartition("symbol")
         .sortWithinPartitions("symbol", "age")
         .mapInArrow(_factors, "symbol string, age int, factor double")
     )
-    return placed.where("age = newer").join(factors, ["symbol", "age"]).select(
-        "symbol", "price_date", *[(F.col(c) * F.col("factor")).alias(c) for c in PRICES], "factor"
-    )
+    placed = placed.where("age = newer").join(factors, ["symbol", "age"], "left").withColumn("factor", F.coalesce("factor", F.lit(1.0)))
+    return placed.select("symbol", "price_date", *[(F.col(c) * F.col("factor")).alias(c) for c in PRICES], "factor")

@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +60,12 @@ def test_stored_and_landed_bars_and_a_constant_that_changes_only_factors(spark,
     for k, v in found(rescaled.rescaled_history(tripled)).items():
         if k[0] in linked:
             assert v[3] == (None if first[k][3] is None else pytest.approx(first[k][3], rel=1e-9))
+
+
+def test_a_files_dates_may_arrive_in_several_batches():
+    # Ratios are made up for the test. File 1 has no shared date, so that its factor is 1.
+    rows = [("AA", 2, 0, 2.0), ("AA", 2, 1, 4.0), ("AA", 2, 0, 3.0), ("AA", 3, 2, 5.0), ("BB", 1, 0, 7.0)]
+    table = pa.table(dict(zip(("symbol", "age", "newer", "ratio"), map(list, zip(*rows, strict=True)), strict=True)))
+    for size in (1, 2, 5):
+        found = pa.Table.from_batches(rescaled._factors(iter(table.to_batches(max_chunksize=size))))
+        assert found.to_pydict() == {"symbol": ["AA", "AA", "BB"], "age": [2, 3, 1], "factor": [3.0, 15.0, 7.0]}
