@@ -16,8 +16,8 @@ from riskloom.operators.returns import priced_bars, symbol_aligned_returns
 
 #: Shared return dates that a link needs.
 LEAST_DATES = 60
-#: Symbols in a block on average, and blocks that merge in one step along each side.
-BLOCK, MERGED = 256, 16
+#: Symbols in a block on average (each series is sent once for every block, so that few large ones are best), and blocks that merge in one step along each side.
+BLOCK, MERGED = 1024, 16
 #: Sums tell nothing about a variance below this share of the mean square; such pairs are computed singly.
 FLAT = 1e-6
 
