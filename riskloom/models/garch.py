@@ -8,21 +8,33 @@ import numpy as np
 LEAST_OMEGA, MOST_MEMORY = 1e-6, 0.9999
 #: Points along each axis of the first grid and of the finer ones around its best points.
 COARSE, FINE, STARTS, ROUNDS = 12, 5, 4, 22
+#: Returns whose likelihoods are summed at once.
+STEP = 16
 
 
 def log_likelihoods(squares: np.ndarray, omega: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log-likelihood of squared returns for many parameters at once, and each one's variance of the next day."""
-    h = np.full(len(omega), squares.mean())
-    total, product = np.zeros(len(omega)), np.ones(len(omega))
-    for i, e in enumerate(squares.tolist(), 1):
-        product *= h
-        total += e / h
-        if i % 16 == 0:
-            # Logarithms of products are cheaper than of each variance; a few can't leave the range of doubles.
+    n = len(squares)
+    variance, ratio = np.empty((STEP + 1, len(omega))), np.empty((STEP + 1, len(omega)))
+    variance[0], total, product = squares.mean(), np.zeros(len(omega)), np.ones(len(omega))
+    for first in range(0, n, STEP):
+        e = squares[first:first + STEP, None]
+        size = len(e)
+        # Only the recursion goes row by row; all else is done for a step of rows at once.
+        added = omega + alpha * e
+        for i in range(size):
+            np.multiply(beta, variance[i], out=variance[i + 1])
+            variance[i + 1] += added[i]
+        ratio[0] = total
+        np.divide(e, variance[:size], out=ratio[1:size + 1])
+        total = ratio[:size + 1].sum(0)
+        # Logarithms of products are cheaper than of each variance; a few can't leave the range of doubles.
+        product = variance[:size].prod(0)
+        if size == STEP:
             total += np.log(product)
-            product[:] = 1.0
-        h = omega + alpha * e + beta * h
-    return -0.5 * (len(squares) * np.log(2 * np.pi) + total + np.log(product)), h
+            product = np.ones(len(omega))
+        variance[0] = variance[size]
+    return -0.5 * (n * np.log(2 * np.pi) + total + np.log(product)), variance[0].copy()
 
 
 def _grid(low: np.ndarray, high: np.ndarray, n: int) -> np.ndarray:
