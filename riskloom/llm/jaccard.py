@@ -34,13 +34,15 @@ KEY_BYTES = 16
 #: Bytes of each shingle's hash that are shuffled. Of two compared sets with a thousand shingles each, two
 #: different ones are taken for the same about once in 300 million pairs.
 HASH_BYTES = 6
-SLICE_BYTES = (4 << 20) - 1
+SLICE_BYTES = (2 << 20) - 1
 #: Bytes of text whose shingles are counted in one bucket. Each set names itself in every bucket
 #: that it reaches, so that small ones cost more than they hold.
 BUCKET_BYTES = 32 << 20
 #: Sets that hold a shingle are counted up to here. A slice of documents that alone has as many
 #: sends one of them to be counted, and the others past the count.
 COMMON = 32
+#: Ranges of hashes into which a bucket is cut, so that only one range at a time is sorted.
+RANGES = 8
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, list[bytes | None]]]:
@@ -114,15 +116,22 @@ def _packed(hashes: np.ndarray, owner: np.ndarray, bucket: np.ndarray, keys: lis
 def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, and for each the number of its set; the sets' keys and sizes; how often each hash occurs."""
 
+    def parts(name: str) -> list[np.ndarray]:
+        return [words.buffers(chunk)[0] for chunk in table.column(name).chunks]
+
     def column(name: str, kind: str) -> np.ndarray:
-        return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        return np.concatenate([np.zeros(0, np.uint8), *parts(name)]).view(kind)
 
     keys, number = np.unique(column("keys", "<u8").reshape(-1, 2), axis=0, return_inverse=True)
     sizes = np.zeros(len(keys), np.int32)
     sizes[number] = column("sizes", "<i4")
-    hashes = np.zeros((len(column("often", "<i1")), 8), np.uint8)
-    hashes[:, :HASH_BYTES] = column("hashes", "u1").reshape(-1, HASH_BYTES)
-    return hashes.view("<u8").reshape(-1), np.repeat(number, column("counts", "<i4")), keys, sizes, column("often", "<i1")
+    often, done = column("often", "<i1"), 0
+    hashes = np.zeros((len(often), 8), np.uint8)
+    for part in parts("hashes"):
+        short = part.reshape(-1, HASH_BYTES)
+        hashes[done : done + len(short), :HASH_BYTES] = short
+        done += len(short)
+    return hashes.view("<u8").reshape(-1), np.repeat(number.astype(np.int32), column("counts", "<i4")), keys, sizes, often
 
 
 def _distinct(hashes: np.ndarray, owner: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,19 +143,25 @@ def _distinct(hashes: np.ndarray, owner: np.ndarray, often: np.ndarray) -> tuple
     return hashes[fresh], owner[fresh], often[fresh]
 
 
+def _shared(hashes: np.ndarray, owner: np.ndarray, often: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles that several sets hold, with their number of sets."""
+    hashes, owner, often = _distinct(hashes, owner, often)
+    _, at = np.unique(hashes, return_inverse=True)
+    often = np.minimum(np.bincount(at, often), COMMON).astype(np.int8)[at] if len(at) else often
+    return hashes[often > 1], owner[often > 1], often[often > 1]
+
+
 def _count(buckets: int):
     """Of one bucket of shingles, those in several sets, with their number of sets, dealt out by set."""
 
     def run(table: pa.Table) -> pa.Table:
         hashes, owner, keys, sizes, often = _unpacked(table)
         past = often == PAST
-        common = hashes[past], owner[past]
-        hashes, owner, often = _distinct(hashes[~past], owner[~past], often[~past])
-        _, at = np.unique(hashes, return_inverse=True)
-        often = np.minimum(np.bincount(at, often), COMMON).astype(np.int8)[at] if len(at) else often
-        shared = often > 1
-        hashes, owner = np.concatenate((hashes[shared], common[0])), np.concatenate((owner[shared], common[1]))
-        often = np.concatenate((often[shared], np.full(len(common[0]), COMMON, np.int8)))
+        span = (hashes >> np.uint64(8 * HASH_BYTES - 8)).astype(np.uint8) // (256 // RANGES)
+        span[past] = RANGES
+        found = [_shared(hashes[at], owner[at], often[at]) for at in (np.flatnonzero(span == k) for k in range(RANGES))]
+        found.append((hashes[past], owner[past], np.full(np.count_nonzero(past), COMMON, np.int8)))
+        hashes, owner, often = (np.concatenate(column) for column in zip(*found, strict=True))
         order = np.argsort(owner, kind="stable")
         hashes, owner, often = hashes[order], owner[order], often[order]
         names = [k.tobytes() for k in keys]

@@ -110,13 +110,15 @@ def scan(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     starts = np.flatnonzero(inside & (~before | edge[:-1]))
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_VALUES[data] * powers[:n], out=sums[1:])
+    np.take(_VALUES, data, out=sums[1:])
+    sums[1:] *= powers[:n]
+    np.cumsum(sums[1:], out=sums[1:])
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets), sums, inverse)
 
 
 def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """UTF-8 bytes of a text column and where each text begins in them; a null is empty."""
-    column = pc.fill_null(texts, "").cast(pa.large_string())
+    """Bytes of a text or binary column and where each value begins in them; a null is empty."""
+    column = pc.fill_null(texts, "").cast(pa.large_binary())
     _, where, data = column.buffers()
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)

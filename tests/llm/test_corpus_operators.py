@@ -4,9 +4,12 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -68,6 +71,21 @@ def test_near_duplicates_match_all_pairs(docs, size, least):
     assert found == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_counting_a_bucket_of_shingles_takes_little_memory():
+    n, sets = 400_000, 2_000
+    hashes = np.random.default_rng(1).integers(0, 1 << 48, n, np.uint64)
+    hashes[: n // 2 : 100] = hashes[n // 2 :: 100]
+    keys = [i.to_bytes(16, "little") for i in range(sets)]
+    owner, bucket = np.repeat(np.arange(sets, dtype=np.int32), n // sets), np.zeros(n, np.int64)
+    table = pa.Table.from_batches([jaccard._packed(hashes, owner, bucket, keys, np.full(sets, n // sets, np.int32), np.ones(n, np.int8))])
+    tracemalloc.start()
+    found = jaccard._count(1)(table)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(len(often) for often in found["often"].to_pylist()) == 2 * n // 200
+    assert most < 35 * n
+
+
 def test_repeated_passages_match_all_windows(docs):
     have, own = defaultdict(set), {r.doc_id: words(r.text) for r in docs.where("doc_id is not null").collect()}
     for i, w in own.items():
