@@ -55,6 +55,18 @@ def test_no_wide_search_beats_the_fit(case):
     assert own >= regimes.log_likelihoods(r, *tried.T).max() - 0.05
 
 
+def test_a_fit_tries_few_parameters(monkeypatch):
+    tried, likelihoods = [], regimes.log_likelihoods
+
+    def counted(returns, *parameters):
+        tried.append(np.broadcast(*parameters).size)
+        return likelihoods(returns, *parameters)
+
+    monkeypatch.setattr(regimes, "log_likelihoods", counted)
+    regimes.fit(series(*CASES[0], seed=CASES[0][0]))
+    assert sum(tried) < 8_000
+
+
 def test_states_are_the_best_of_all_paths():
     draw = np.random.default_rng(4)
     for _ in range(30):
