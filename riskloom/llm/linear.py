@@ -78,7 +78,7 @@ def descend(rows: Rows, scale: np.ndarray, extra: np.ndarray, y: np.ndarray, cos
     ends = np.cumsum(rows.counts)
     values = scale[rows.at]
     length = np.sqrt(np.bincount(rows.owner, values**2, n)) + 1e-9
-    values = values / length[rows.owner]
+    values /= np.repeat(length, rows.counts)
     squares = np.bincount(rows.owner, values**2, n) + (extra**2).sum(1) + 1
     weights, more, bias, alpha = np.zeros(FEATURES), np.zeros(extra.shape[1]), 0.0, np.zeros(n)
     order = np.random.default_rng(7)

@@ -10,15 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
-#: Slices up to this size share one table of powers; it stays in the worker's memory.
-USUAL_BYTES = 4 << 20
+#: Slices up to this size share one table of powers. It stays in the worker's memory, and grows in steps.
+USUAL_BYTES, STEP_BYTES = 4 << 20, 256 << 10
 
 _BYTES = np.arange(256)
 #: Words parted by white space: every byte but space and 09 to 0D.
@@ -51,21 +50,23 @@ def _folded() -> np.ndarray:
 _VALUES = _folded()
 
 
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the hash base and of its inverse, as many as a text of ``size`` bytes needs."""
-    return _usual_powers() if size <= USUAL_BYTES else _new_powers(size)
+_kept = [np.zeros(0, np.uint64)] * 2
 
 
-@lru_cache(maxsize=1)
-def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
-    return _new_powers(USUAL_BYTES)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse, as many as a text of ``size`` bytes needs."""
+    if size > USUAL_BYTES:
+        return _new_powers(size)
+    if size > len(_kept[0]):
+        _kept[:] = _new_powers(-(-size // STEP_BYTES) * STEP_BYTES)
+    return _kept[0], _kept[1]
 
 
 def _new_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     def run(base: int) -> np.ndarray:
         out = np.full(size, base, np.uint64)
         out[0] = 1
-        return np.multiply.accumulate(out)
+        return np.multiply.accumulate(out, out=out)
 
     return run(_BASE), run(_INVERSE)
 
