@@ -18,6 +18,9 @@ from riskloom.llm.linear import held_out
 from riskloom.llm.queries import table
 from riskloom.llm.runtime import brought_back, set_aside, stored
 
+#: Up to so many ids are sent to every task (about 130 MB), as a join would otherwise shuffle all texts.
+SENT_IDS = 2_000_000
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity chain doesn't reject. Null and empty texts stay, and so do all without usable labels."""
@@ -27,14 +30,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return found.select(*brought_back(docs.columns))
 
 
+def _sent(ids: DataFrame) -> DataFrame:
+    """``ids``, to be sent to every task unless there are too many."""
+    return F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near-duplicates, the document with the smallest doc_id.
 
     Of rows with one doc_id, one stays. Rows without an id stay, and so do null and empty texts.
     """
     groups = stored(jaccard.near_duplicates(docs), "groups")
-    copies = groups.where("component_id <> doc_id").select("doc_id")
-    repeated = stored(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    copies = _sent(groups.where("component_id <> doc_id").select("doc_id"))
+    repeated = _sent(stored(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids"))
     kept = docs.join(copies, "doc_id", "left_anti")
     single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.join(repeated, "doc_id", "left_anti").union(single).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -59,6 +59,19 @@ def test_stages_keep_clean_rows_and_all_columns(spark, folder, docs):
     assert b"".join(vocabulary.tokens[i] for i in tokens[8]).decode() == LONG
 
 
+def test_near_duplicates_are_dropped_without_shuffling_texts(spark, folder, docs, monkeypatch):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        found = corpus_pipeline.drop_near_duplicates(spark, docs, folder)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        monkeypatch.setattr(corpus_pipeline, "SENT_IDS", 0)
+        assert plain(corpus_pipeline.drop_near_duplicates(spark, docs, folder)) == plain(found)
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_stages_take_an_empty_table(spark, folder, docs):
     for name, stage in corpus_pipeline.STAGES:
         found = stage(spark, docs.where("false"), folder)
